@@ -1,0 +1,135 @@
+"""The work on one block: gradients of the softmax loss, their histograms, and the new margins."""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+import numpy as np
+
+from wardlight.functions.vectors import softmax
+from wardlight.models.boosting.blocks import TEST_PART, Block
+from wardlight.models.boosting.trees import CLASSES, GRADIENT, HESSIAN, ROWS, Step, Trees
+
+_STRIPS_PER_CALL = 1024
+_SMALLEST_PROBABILITY = 1e-300
+
+
+class Scores(NamedTuple):
+    """Sums that describe a model after a boosting round; those of different blocks add up."""
+
+    train_rows: int
+    train_loss_sum: float
+    held_loss_sum: float
+    held_confusion: np.ndarray
+
+    def plus(self, other: Scores) -> Scores:
+        return Scores(*(mine + theirs for mine, theirs in zip(self, other, strict=True)))
+
+    @property
+    def held_rows(self) -> int:
+        return int(self.held_confusion.sum())
+
+    @property
+    def train_loss(self) -> float:
+        return self.train_loss_sum / max(1, self.train_rows)
+
+    @property
+    def held_loss(self) -> float:
+        return self.held_loss_sum / max(1, self.held_rows)
+
+    @property
+    def held_error(self) -> float:
+        return (self.held_rows - int(self.held_confusion.trace())) / max(1, self.held_rows)
+
+    @property
+    def held_f1_macro(self) -> float:
+        mentions = self.held_confusion.sum(axis=0) + self.held_confusion.sum(axis=1)
+        seen = mentions > 0
+        return float(np.mean(2 * self.held_confusion.diagonal()[seen] / mentions[seen])) if seen.any() else 0.0
+
+
+def initial_margins(block: Block) -> np.ndarray:
+    return np.zeros((CLASSES, len(block.label)))
+
+
+def _is_fitted(block: Block, held_part: int) -> np.ndarray:
+    return (block.part != held_part) & (block.part != TEST_PART)
+
+
+class Router:
+    """The node that each row of a block has reached in each tree, moved on as the trees grow."""
+
+    def __init__(self, block: Block):
+        self.block = block
+        self.row_starts = np.arange(len(block.label)) * block.bins.shape[1]
+        self.roots = np.repeat(np.arange(CLASSES)[:, None], len(block.label), axis=1)
+        self.node, self.depth = self.roots, 0
+
+    def descend(self, trees: Trees) -> np.ndarray:
+        for _ in range(self.depth, trees.depth):
+            own_bin = self.block.bins.take(trees.slot.take(self.node) + self.row_starts)
+            self.node = trees.child.take(self.node) + (own_bin > trees.last_left_bin.take(self.node))
+        self.depth = trees.depth
+        return self.node
+
+    def leaf_values(self, trees: Trees) -> np.ndarray:
+        if trees.was_pruned:
+            self.node, self.depth = self.roots, 0
+        return trees.value.take(self.descend(trees))
+
+
+class Gradients:
+    """The gradients of the rows of a block that one model fits in one boosting round.
+
+    A gradient and its hessian share a 64-bit integer, so one scattered addition sums both.
+    """
+
+    def __init__(self, block: Block, step: Step, held_part: int, probs: np.ndarray):
+        self.step = step
+        chosen = np.flatnonzero((_is_fitted(block, held_part) & step.is_sampled(block.ticket))[block.strip_row])
+        self.rows = block.strip_row[chosen].astype(np.intp)
+        self.strips = block.strips[chosen].astype(np.intp)
+        self.strip_of_pair = np.tile(np.arange(len(chosen)), CLASSES)
+        probs, weight = probs.take(self.rows, axis=1), block.weight[self.rows] / step.unit
+        gradient = np.rint((probs - (block.label[self.rows] == np.arange(CLASSES)[:, None])) * weight)
+        hessian = np.ceil(2 * probs * (1 - probs) * weight)
+        self.packed = ((gradient.astype(np.int64) << 32) + hessian.astype(np.int64)).ravel()
+
+    def nodes_reached(self, router: Router, trees: Trees) -> np.ndarray:
+        """The node of every pair of a tree and a chosen strip."""
+        return router.descend(trees).take(self.rows, axis=1).ravel()
+
+    def tails(self, reached: np.ndarray, trees: Trees, nodes: np.ndarray) -> np.ndarray:
+        """``[channel, node, cut]``: the sums over the tail of every cut, and then over the whole node."""
+        cuts, counting = self.step.cuts, bool(self.step.settings.min_child_rows)
+        stride, strip_width = len(cuts) + 2, self.strips.shape[1]
+        offset_of_node = np.full(len(trees.tree), -1)
+        offset_of_node[nodes] = np.arange(len(nodes)) * stride
+        offsets = offset_of_node.take(reached)
+        pairs = np.flatnonzero(offsets >= 0)
+        histograms = np.zeros((1 + counting, len(nodes) * stride), np.int64)
+        for start in range(0, len(pairs), _STRIPS_PER_CALL):
+            some = pairs[start : start + _STRIPS_PER_CALL]
+            cells = self.strips.take(self.strip_of_pair.take(some), axis=0)
+            cells += offsets.take(some)[:, None]
+            np.add.at(histograms[0], cells.ravel(), self.packed.take(some).repeat(strip_width))
+            if counting:
+                np.add.at(histograms[1], cells.ravel(), 1)
+
+        # Running sums may wrap around, but their differences within a run are right.
+        running = np.zeros((1 + counting, len(nodes), stride), np.int64)
+        np.cumsum(histograms.reshape(running.shape)[:, :, :-1], axis=2, out=running[:, :, 1:])
+        sums = running[:, :, 1:] - running.take(np.append(cuts.run_start, len(cuts)), axis=2)
+        tails = np.empty((2 + counting, *sums.shape[1:]), np.int32)
+        tails[GRADIENT], tails[HESSIAN], tails[ROWS:] = sums[0] >> 32, sums[0], sums[1:]
+        return tails
+
+
+def score(block: Block, held_part: int, margins: np.ndarray) -> tuple[np.ndarray, Scores]:
+    """The probabilities that the margins give, and how well they do on the fitted and the held rows."""
+    probs = softmax(margins, axis=0)
+    losses = -np.log(np.maximum(probs[block.label, np.arange(len(block.label))], _SMALLEST_PROBABILITY))
+    fitted, held = _is_fitted(block, held_part), np.flatnonzero(block.part == held_part)
+    cells = block.label[held] * CLASSES + probs.take(held, axis=1).argmax(axis=0)
+    confusion = np.bincount(cells, minlength=CLASSES**2).reshape(CLASSES, CLASSES)
+    return probs, Scores(int(fitted.sum()), float(losses[fitted].sum()), float(losses[held].sum()), confusion)
