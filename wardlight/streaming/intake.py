@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardlight.operators.cleaning import clean_visits
 from wardlight.operators.requests import RequestScorer
+from wardlight.session import materialize
 from wardlight.sources import visit_files
 from wardlight.sources.batch_tables import AppendTable
 from wardlight.sources.code_book import CodeBook
@@ -34,9 +35,9 @@ def ingest_files(files: DataFrame, code_book: CodeBook, out: str, interval: str
     """Append each new ``file_id``'s cleaned visits to ``ingested_visits``, or list it in ``rejected_files``."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        cleaned = clean_visits(visit_files.raw_visits(batch), code_book, ["file_id"])
+        spark, arrived = batch.sparkSession, materialize(batch)
+        cleaned = clean_visits(visit_files.raw_visits(arrived), code_book, ["file_id"])
         ingested_visits(spark, out).append(cleaned, batch_id)
-        rejected_files(spark, out).append(visit_files.rejected_files(batch), batch_id)
+        rejected_files(spark, out).append(visit_files.rejected_files(arrived), batch_id)
 
     return each_batch(files.dropDuplicates(["file_id"]), store, out, interval)

@@ -15,8 +15,9 @@ from wardlight.functions import levels
 from wardlight.operators import metrics, search_logs, weights
 from wardlight.operators.cleaning import LEVEL
 from wardlight.operators.predictions import judged
+from wardlight.session import materialize
 from wardlight.sources.batch_tables import KeyedTable
-from wardlight.streaming.runner import each_batch
+from wardlight.streaming.runner import each_batch, keep_current
 
 _SECONDS_PER_DAY = 86_400
 
@@ -41,7 +42,7 @@ def track_model_metrics(outputs: DataFrame, out: str, interval: str | None = Non
     """Keep each model's confusion matrix and headline metrics in ``model_metrics_table``."""
     summaries = metrics.summary(judged(outputs), ["model_name"])
     changes = summaries.select("model_name", "n", "confusion", "accuracy", "f1_macro", "f1_weighted", "kappa")
-    return each_batch(changes, model_metrics_table(outputs.sparkSession, out).upsert, out, interval)
+    return keep_current(changes, model_metrics_table(outputs.sparkSession, out), out, interval)
 
 
 def track_daily_under_triage(outputs: DataFrame, out: str, interval: str | None = None) -> StreamingQuery:
@@ -57,13 +58,13 @@ def track_daily_under_triage(outputs: DataFrame, out: str, interval: str | None
         )
     )
     changes = counts.selectExpr("*", "try_divide(under_triaged, severe) AS rate")
-    return each_batch(changes, daily_under_triage_table(outputs.sparkSession, out).upsert, out, interval)
+    return keep_current(changes, daily_under_triage_table(outputs.sparkSession, out), out, interval)
 
 
 def track_best_trials(trials: DataFrame, out: str, interval: str | None = None) -> StreamingQuery:
     """Keep each search's trial count and best trial in ``best_trials_table``."""
     changes = search_logs.best_trials(trials).select("search_id", "trials", "best_trial_id", "best_trial_no", "best_f1")
-    return each_batch(changes, best_trials_table(trials.sparkSession, out).upsert, out, interval)
+    return keep_current(changes, best_trials_table(trials.sparkSession, out), out, interval)
 
 
 def track_class_weights(records: DataFrame, out: str, interval: str | None = None) -> StreamingQuery:
@@ -75,7 +76,8 @@ def track_class_weights(records: DataFrame, out: str, interval: str | None = Non
     spark = records.sparkSession
     visit_levels, counts = KeyedTable(spark, f"{out}/visit_levels", ["visit_id"]), class_weights_table(spark, out)
 
-    def store(changed: DataFrame, batch_id: int) -> None:
+    def store(batch: DataFrame, batch_id: int) -> None:
+        changed = materialize(batch)
         moves = changed.selectExpr("level", "1L AS n")
         if counts.has_batches(before=batch_id):
             replaced = visit_levels.read(before=batch_id, among=changed).selectExpr("level", "-1L AS n")

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from wardlight.session import work_folder
 from wardlight.sources import storage, visit_files
+from wardlight.sources.batch_tables import KeyedTable
 
 REPLAY_BATCHES = 3
 
@@ -34,19 +35,21 @@ def each_batch(
 ) -> StreamingQuery:
     """Hand the new and changed rows of every batch, with the batch's id, to ``store``.
 
-    The batch is computed in full and cached first. Spark saves a stream's state only while its batch is
-    read, and ``store`` may read it several times, or not at all when it has seen the id before.
+    Spark saves a stream's state while its batch is read, so ``store`` must read all of it exactly once.
     """
+    return start(changes.writeStream.outputMode("update").foreachBatch(store), out, interval)
 
-    def store_computed(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
+
+def keep_current(changes: DataFrame, table: KeyedTable, out: str, interval: str | None) -> StreamingQuery:
+    """Upsert the changed rows of a streaming aggregation into a table."""
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        if batch_id < table.next_batch_id():
             batch.write.format("noop").mode("append").save()
-            store(batch, batch_id)
-        finally:
-            batch.unpersist()
+        else:
+            table.upsert(batch, batch_id)
 
-    return start(changes.writeStream.outputMode("update").foreachBatch(store_computed), out, interval)
+    return each_batch(changes, store, out, interval)
 
 
 def watch_tables(
