@@ -33,6 +33,9 @@ def for_arrow(rows: DataFrame, column: str = "features") -> Column:
 
 def width_of(rows: DataFrame, column: str = "features") -> int:
     """The number of slots of a matrix, whose rows are equally wide; 0 if it has no rows."""
+    declared = rows.schema[column].metadata.get("ml_attr", {}).get("num_attrs")
+    if declared:
+        return declared
     first = rows.select(column).first()
     return len(first[0]) if first else 0
 

@@ -31,9 +31,9 @@ def ingest_files(files: DataFrame, out: str) -> DataFrame:
     return visits
 
 
-def publish_clean_visits(visits: DataFrame, code_book: CodeBook, out: str, id_column: str = "record_id") -> DataFrame:
+def publish_clean_visits(visits: DataFrame, code_book: CodeBook, out: str) -> DataFrame:
     """Publish the cleaned, labelled ``visits``. If none remains, fail and leave the earlier table current."""
-    cleaned = clean_visits(visits, code_book, [id_column])
+    cleaned = clean_visits(visits, code_book, [name for name in ("record_id", "file_id") if name in visits.columns])
     with storage.publish(visits.sparkSession, out) as version:
         return require_rows(write_table(cleaned, f"{version}/visits"), "no visit has a valid expert level")
 

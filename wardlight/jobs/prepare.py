@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,24 +15,25 @@ from wardlight.operators.cleaning import clean_visits
 from wardlight.operators.embedding import TextEncoder
 from wardlight.operators.file_checks import line_levels
 from wardlight.operators.ordering import numbered
-from wardlight.operators.oversampling import Targets, oversample
+from wardlight.operators.oversampling import NO_TARGETS, Targets, oversample
 from wardlight.operators.preprocessing import Preprocessing
-from wardlight.operators.splitting import stratified_split
+from wardlight.operators.splitting import Split, stratified_split
 from wardlight.session import in_parallel, materialize
 from wardlight.sources import storage, visit_files
 from wardlight.sources.code_book import CodeBook
-from wardlight.sources.tables import read_output, require_columns, write_csv, write_table
+from wardlight.sources.tables import read_input, require_columns, write_csv, write_table
 
 MATRIX_COLUMNS = ("row_id", "level", "features")
 
 
 @dataclass(frozen=True)
 class Prepared:
-    """A training ``matrix`` and, where they were saved with it, its class counts and its preprocessing."""
+    """A ``matrix`` and what may have been saved with it: class counts, preprocessing and a test matrix."""
 
     matrix: DataFrame
     counts: weights.Counts | None = None
     preprocessing: Preprocessing | None = None
+    test_matrix: DataFrame | None = None
 
     def __post_init__(self) -> None:
         require_columns(self.matrix, MATRIX_COLUMNS, "the matrix")
@@ -38,41 +42,53 @@ class Prepared:
     def load(cls, spark: SparkSession, path: str) -> Prepared:
         """Read the output folder of a preparation job, or a bare Parquet matrix."""
         folder = storage.current(spark, path)
-        if not storage.exists(spark, f"{folder}/matrix"):
-            return cls(spark.read.parquet(folder))
-        counts, preprocessing = f"{folder}/class_counts", f"{folder}/preprocessing"
+
+        def part(name: str, read: Callable[[str], Any]) -> Any:
+            return read(f"{folder}/{name}") if storage.exists(spark, f"{folder}/{name}") else None
+
         return cls(
-            spark.read.parquet(f"{folder}/matrix"),
-            weights.counts_from_table(spark.read.parquet(counts)) if storage.exists(spark, counts) else None,
-            Preprocessing.load(spark, preprocessing) if storage.exists(spark, preprocessing) else None,
+            read_input(spark, folder, "matrix"),
+            part("class_counts", lambda table: weights.counts_from_table(spark.read.parquet(table))),
+            part("preprocessing", partial(Preprocessing.load, spark)),
+            part("test_matrix", spark.read.parquet),
         )
 
-    def save(self, folder: str) -> DataFrame:
-        """Write all parts into a new folder and return the matrix as stored."""
+    def save(self, folder: str) -> Prepared:
+        """Write all parts into a new folder, and return them with the matrices as stored."""
         spark = self.matrix.sparkSession
-        writes = [lambda: write_table(self.matrix, f"{folder}/matrix")]
+        tables = {"matrix": self.matrix}
+        if self.test_matrix is not None:
+            tables["test_matrix"] = self.test_matrix
         if self.counts is not None:
-            writes.append(lambda: weights.counts_to_table(spark, self.counts).write.parquet(f"{folder}/class_counts"))
+            tables["class_counts"] = weights.counts_to_table(spark, self.counts)
+        writes = [partial(write_table, rows, f"{folder}/{name}") for name, rows in tables.items()]
         if self.preprocessing is not None:
-            writes.append(lambda: self.preprocessing.save(spark, f"{folder}/preprocessing"))
-        return in_parallel(spark, writes)[0]
+            writes.append(partial(self.preprocessing.save, spark, f"{folder}/preprocessing"))
+        stored = dict(zip(tables, in_parallel(spark, writes), strict=False))
+        return replace(self, matrix=stored["matrix"], test_matrix=stored.get("test_matrix"))
 
-    def publish(self, out: str) -> DataFrame:
+    def publish(self, out: str) -> Prepared:
         with storage.publish(self.matrix.sparkSession, out) as version:
             return self.save(version)
 
+    def split(self) -> Split:
+        """The saved split if there is a test matrix, and otherwise the standard split of the matrix."""
+        rows = self.matrix.select(*MATRIX_COLUMNS)
+        if self.test_matrix is None:
+            return stratified_split(rows)
+        both = rows.selectExpr("*", "false AS is_test").union(self.test_matrix.selectExpr(*MATRIX_COLUMNS, "true"))
+        return Split(both, weights.level_counts(rows), weights.level_counts(self.test_matrix))
+
 
-def assemble_matrix(
-    visits: DataFrame, code_book: CodeBook, out: str, encoder: TextEncoder | None = None
-) -> tuple[DataFrame, Preprocessing]:
+def assemble_matrix(visits: DataFrame, code_book: CodeBook, out: str, encoder: TextEncoder | None = None) -> Prepared:
     """Fit the preprocessing on all labelled visits and publish it with their unbalanced matrix."""
     cleaned = materialize(clean_visits(visits, code_book))
     preprocessing = Preprocessing.fit(cleaned, encoder)
     matrix = preprocessing.transform(preprocessing.flag(cleaned)).selectExpr("record_id AS row_id", "level", "features")
-    return Prepared(matrix, preprocessing=preprocessing).publish(out), preprocessing
+    return Prepared(matrix, preprocessing=preprocessing).publish(out)
 
 
-def balance_matrix(matrix: DataFrame, out: str, targets: Targets = Targets(), reach: float = 1.0) -> DataFrame:
+def balance_matrix(matrix: DataFrame, out: str, targets: Targets = Targets(), reach: float = 1.0) -> Prepared:
     """Publish a matrix with its rare levels oversampled, and the class counts after that."""
     balanced = oversample(matrix.select(*MATRIX_COLUMNS), targets=targets, reach=reach)
     return Prepared(balanced.matrix, balanced.counts).publish(out)
@@ -80,7 +96,8 @@ def balance_matrix(matrix: DataFrame, out: str, targets: Targets = Targets(), re
 
 def identified_lines(files: DataFrame) -> DataFrame:
     """The raw visits of delivered files, each with a ``record_id`` made of its file's rank and its line."""
-    ranked = files.join(numbered(files.select("file_id"), [], ["file_id"], "file_no"), "file_id")
+    identity = visit_files.identity_of(files)
+    ranked = files.join(numbered(files.select(*identity), [], identity, "file_no"), identity)
     runs = visit_files.accepted(visit_files.line_runs(ranked, ["file_id", "file_no"]))
     return visit_files.cells_of(runs, ["file_id", "shiftleft(file_no, 31) + line_no AS record_id"])
 
@@ -93,7 +110,7 @@ def prepare_files(
     encoder: TextEncoder | None = None,
     targets: Targets = Targets(),
     reach: float = 1.0,
-) -> DataFrame:
+) -> Prepared:
     """Clean, flag, augment, encode and balance the visits of delivered files as one data set.
 
     Publishes ``matrix``, ``class_counts``, ``preprocessing`` and ``rejected_files``.
@@ -124,12 +141,11 @@ def prepare_without_leakage(
     encoder: TextEncoder | None = None,
     targets: Targets = Targets(),
     reach: float = 1.0,
-) -> tuple[DataFrame, DataFrame]:
+) -> Prepared:
     """Split first, then fit and oversample on the training side alone, so held-out scores are honest.
 
     Publishes the training ``matrix`` with its ``class_counts`` and ``preprocessing``, and ``test_matrix``.
     """
-    spark = visits.sparkSession
     split = stratified_split(materialize(clean_visits(visits, code_book)), "record_id")
     preprocessing = Preprocessing.fit(split.train, encoder)
 
@@ -137,21 +153,15 @@ def prepare_without_leakage(
         vectors = preprocessing.transform(preprocessing.flag(side))
         return vectors.selectExpr("record_id AS row_id", "record_id", "level", "features")
 
-    def training_side(folder: str) -> DataFrame:
-        balanced = oversample(materialize(encoded(split.train)), split.train_counts, targets, reach)
-        return Prepared(balanced.matrix, balanced.counts, preprocessing).save(folder)
-
-    with storage.publish(spark, out) as version:
-        train, test = in_parallel(
-            spark, [lambda: training_side(version), lambda: write_table(encoded(split.test), f"{version}/test_matrix")]
-        )
-    return train, test
+    balanced = oversample(materialize(encoded(split.train)), split.train_counts, targets, reach)
+    held_out = oversample(encoded(split.test), split.test_counts, NO_TARGETS)
+    return Prepared(balanced.matrix, balanced.counts, preprocessing, held_out.matrix).publish(out)
 
 
 def report_level_distribution(files: DataFrame, prepared: str, out: str) -> DataFrame:
     """Publish, as chart data, the visits per level in the raw files, after cleaning and in the saved set."""
     spark = files.sparkSession
-    balanced = weights.count_table(read_output(spark, prepared, "matrix")).selectExpr("level", "n AS n_balanced")
+    balanced = weights.count_table(read_input(spark, prepared, "matrix")).selectExpr("level", "n AS n_balanced")
     delivered = (
         line_levels(files)
         .groupBy("level")

@@ -25,7 +25,7 @@ from wardlight.sources.tables import write_csv, write_table
 def _fit_on(cleaned: DataFrame, counts: Counts, preprocessing: Preprocessing) -> Bundle:
     """A balanced ridge logistic model: quick on sparse text features, and its probabilities are smooth."""
     matrix = preprocessing.transform(preprocessing.flag(cleaned)).select("level", "features")
-    return Bundle(Logistic.fit(materialize(matrix), counts, l1_share=0.0, tolerance=1e-3), preprocessing)
+    return Bundle(Logistic.fit_ridge(materialize(matrix), counts), preprocessing)
 
 
 def fit_bundle(visits: DataFrame, code_book: CodeBook, encoder: TextEncoder | None = None) -> Bundle:

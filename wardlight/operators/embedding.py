@@ -13,10 +13,11 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlight.errors import TooLarge, WidthMismatch
+from wardlight.errors import NoUsableRows, TooLarge, WidthMismatch
 from wardlight.functions.text import tokens
 from wardlight.functions.vectors import from_matrix
 from wardlight.schema import CLEAN_TEXTS
@@ -26,6 +27,10 @@ from wardlight.sources import storage
 TEXT_WIDTH = 384
 MAX_ENCODER_BYTES = 512 << 20
 
+WORD_BUCKETS = 1 << 16
+SIGHTINGS_FOR_HALF_TRUST = 5
+OWN_WORD_WEIGHT = 0.02
+
 
 class TextEncoder(ABC):
     """An encoder is a dataclass of settings; the same settings always give the same vectors."""
@@ -135,8 +140,7 @@ class _Transformer:
             for start in range(0, len(windows), self.WINDOWS_PER_CALL):
                 text_nos, ids = zip(*windows[start : start + self.WINDOWS_PER_CALL], strict=True)
                 np.add.at(sums, list(text_nos), self._token_states(np.array(ids, np.int64)).sum(axis=1))
-        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
-        return (sums / np.where(lengths > 0, lengths, 1)).astype(np.float32)
+        return _unit_length(sums)
 
     def _windows(self, text: str) -> list[list[int]]:
         encoding = self.tokenizer.encode(text, add_special_tokens=False)
@@ -152,6 +156,70 @@ class _Transformer:
         return states
 
 
+@dataclass(frozen=True)
+class ContextEncoder(TextEncoder):
+    """Sums word vectors that ``pretrain`` learned from visit texts, for sites without a sentence model.
+
+    A word's vector tells how the other text of its visits differs from the average text. Complaints that
+    lead to the same diagnoses therefore lie close together even if they share no word. Words are hashed
+    into ``WORD_BUCKETS``, which bounds the saved table at ``path`` whatever the vocabulary.
+    """
+
+    kind: ClassVar[str] = "context"
+    path: str
+    width: int = TEXT_WIDTH
+
+    @classmethod
+    def pretrain(cls, visits: DataFrame, path: str, width: int = TEXT_WIDTH) -> ContextEncoder:
+        """Learn from the two cleaned texts of all visits, in one aggregation."""
+        pairs = visits.selectExpr(
+            "stack(2, complaint_clean, diagnosis_clean, diagnosis_clean, complaint_clean) AS (text, other)"
+        )
+        contexts = HashingEncoder(width).encode(pairs, "other", "context")
+        per_word = (
+            contexts.select(F.explode(F.array_distinct(_word_buckets("text"))).alias("bucket"), "context")
+            .groupBy("bucket")
+            .agg(F.count("*").alias("n"), vector_to_array(Summarizer.mean(F.col("context")), "float32").alias("mean"))
+            .toArrow()
+            .sort_by("bucket")
+        )
+        if not len(per_word):
+            raise NoUsableRows("there is no word to learn from")
+        means, counts = to_matrix(per_word["mean"]), per_word["n"].to_numpy()
+        trust = counts / (counts + SIGHTINGS_FOR_HALF_TRUST)
+        vectors = (trust[:, None] * (means - np.average(means, axis=0, weights=counts))).astype(np.float32)
+        storage.write_arrays(visits.sparkSession, path, {"buckets": per_word["bucket"].to_numpy(), "vectors": vectors})
+        return cls(path, width)
+
+    def encode(self, rows: DataFrame, text: str, output: str) -> DataFrame:
+        ship_package(rows.sparkSession)
+        learned = storage.read_arrays(rows.sparkSession, self.path)
+
+        @F.arrow_udf("array<float>")
+        def encoded(texts: pa.Array) -> pa.Array:
+            buckets, text_no = texts.flatten().to_numpy(), texts.value_parent_indices().to_numpy()
+            place = np.searchsorted(learned["buckets"], buckets).clip(max=len(learned["buckets"]) - 1)
+            words = learned["vectors"][place]
+            words[learned["buckets"][place] != buckets] = 0
+            # A trace of the word itself keeps rare and unseen words from vanishing.
+            words[np.arange(len(words)), buckets % self.width] += OWN_WORD_WEIGHT
+            with_words, starts = np.unique(text_no, return_index=True)
+            sums = np.zeros((len(texts), self.width), np.float32)
+            sums[with_words] = np.add.reduceat(words, starts)
+            return from_matrix(_unit_length(sums))
+
+        return rows.withColumn(output, array_to_vector(encoded(_word_buckets(text))))
+
+
+def _word_buckets(text: str) -> Column:
+    return F.expr(f"transform({tokens(text)}, word -> pmod(hash(word), {WORD_BUCKETS}))")
+
+
+def _unit_length(vectors: np.ndarray) -> np.ndarray:
+    lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
+    return (vectors / np.where(lengths > 0, lengths, 1)).astype(np.float32)
+
+
 def embed_texts(visits: DataFrame, encoder: TextEncoder) -> DataFrame:
     """Add ``complaint_vector`` and ``diagnosis_vector``, as float arrays, for the two cleaned texts."""
     for text in CLEAN_TEXTS:

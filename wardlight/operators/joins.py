@@ -29,7 +29,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
         table = F.broadcast(table)
     else:
         keys = [*keys, "_salt"]
-        rows = rows.withColumn("_salt", F.expr(f"pmod(hash(*), {SALTS})"))
+        rows = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
         table = table.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
     renamed = {key: f"_table_{key}" for key in keys}
     matches = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))

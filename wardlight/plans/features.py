@@ -10,13 +10,15 @@ from wardlight.functions.vectors import as_array
 from wardlight.jobs import evaluate, prepare
 from wardlight.models.kernel import KernelMap
 from wardlight.operators import categories, cleaning, duplicate_slots, scaling, synonyms
-from wardlight.operators.embedding import HashingEncoder, TextEncoder, embed_texts
+from wardlight.operators.embedding import ContextEncoder, HashingEncoder, SentenceEncoder, TextEncoder, embed_texts
 from wardlight.plans.cleaning import cleaned_records, visit_records
 from wardlight.schema import CLEAN_TEXTS, CODED_CELLS, MEASUREMENTS
 from wardlight.session import materialize, work_folder
 from wardlight.sources.code_book import read_code_book
 from wardlight.sources.tables import read_table, table_path, write_table
 
+SENTENCE_MODEL_SETTING = "spark.wardlight.sentenceModel"
+
 
 def _complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = cleaning.labelled(visit_records(spark, data_dir))
@@ -70,13 +72,27 @@ def embed_visit_text(spark: SparkSession, data_dir: str, encoder: TextEncoder =
     return embed_texts(_texts(spark, data_dir), TextEncoder.load(spark, settings))
 
 
+def embed_text_pretrained(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record's texts as vectors in which paraphrases lie close together, and the ``encoder`` used.
+
+    That is the sentence model in the folder named by ``spark.wardlight.sentenceModel``. Without the
+    setting, word vectors are first trained on the visit texts themselves.
+    """
+    texts, folder = _texts(spark, data_dir), spark.conf.get(SENTENCE_MODEL_SETTING, None)
+    if folder:
+        encoder = SentenceEncoder(folder)
+    else:
+        encoder = ContextEncoder.pretrain(texts, f"{work_folder(spark, 'encoder')}/words.npz")
+    return embed_texts(texts, encoder).withColumn("encoder", F.lit(encoder.kind))
+
+
 def assemble_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled record's feature vector, and its ``structured`` part without the text slots."""
     visits, code_book = visit_records(spark, data_dir), read_code_book(spark, data_dir)
-    matrix, preprocessing = prepare.assemble_matrix(visits, code_book, work_folder(spark, "matrix"))
-    return matrix.withColumn("features", as_array(matrix)).selectExpr(
-        "row_id AS record_id", "level", f"slice(features, 1, {len(preprocessing.slots)}) AS structured", "features"
-    )
+    prepared = prepare.assemble_matrix(visits, code_book, work_folder(spark, "matrix"))
+    arrays = prepared.matrix.withColumn("features", as_array(prepared.matrix))
+    structured = f"slice(features, 1, {len(prepared.preprocessing.slots)}) AS structured"
+    return arrays.selectExpr("row_id AS record_id", "level", structured, "features")
 
 
 def drop_duplicate_features(spark: SparkSession, data_dir: str) -> DataFrame:

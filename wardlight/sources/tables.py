@@ -37,9 +37,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     return table
 
 
-def read_output(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read the Parquet table ``name`` from the current version of a job's output folder."""
-    return spark.read.parquet(storage.require(spark, f"{storage.current(spark, folder)}/{name}"))
+def read_input(spark: SparkSession, path: str, *names: str) -> DataFrame:
+    """Read a Parquet table. If ``path`` is a job's output folder, that is the first of ``names`` it holds."""
+    folder = storage.current(spark, path)
+    held = (f"{folder}/{name}" for name in names if storage.exists(spark, f"{folder}/{name}"))
+    return spark.read.parquet(next(held, folder))
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

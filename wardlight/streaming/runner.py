@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from wardlight.schema import CELLS
 from wardlight.session import work_folder
-from wardlight.sources import storage, visit_files
+from wardlight.sources import deliveries, storage
 from wardlight.sources.batch_tables import KeyedTable
 
 REPLAY_BATCHES = 3
@@ -19,6 +20,14 @@ REQUEST_SCHEMA = """request_id bigint, site_id bigint, submitted_at timestamp, m
     ed_group string, sex string, age int, patients_per_hour int, arrival_mode string, injury string,
     chief_complain string, mental string, pain string, nrs_pain int, sbp int, dbp int, hr int, rr int,
     bt double, saturation int, diagnosis string"""
+RECORD_SCHEMA = f"""record_id bigint, visit_id bigint, site_id bigint, arrived_at timestamp,
+    updated_at timestamp, {", ".join(f"{cell} string" for cell in CELLS)}"""
+OUTPUT_SCHEMA = """record_id bigint, model_name string, scored_at timestamp, true_level int,
+    probs array<double>, raw_label int"""
+TRIAL_SCHEMA = """trial_id bigint, search_id bigint, trial_no int, model_name string, started_at timestamp,
+    params struct<learning_rate: double, max_depth: int, num_leaves: int, min_child: int, subsample: double,
+                  colsample: double, gamma: double, reg_alpha: double, reg_lambda: double>,
+    f1_macro double, run_seconds double"""
 
 
 def start(writer: DataStreamWriter, out: str, interval: str | None) -> StreamingQuery:
@@ -63,9 +72,9 @@ def watch_tables(
 
 
 def watch_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """Export files as they are delivered into a folder."""
-    reader = spark.readStream.format("binaryFile").schema(visit_files.BINARY_FILE_SCHEMA)
-    return visit_files.as_deliveries(reader.option("recursiveFileLookup", True).load(storage.require(spark, folder)))
+    """Export files as they are delivered into a folder, each read whole by one task."""
+    reader = spark.readStream.format("binaryFile").schema(deliveries.BINARY_FILE_SCHEMA)
+    return deliveries.whole_files(reader.option("recursiveFileLookup", True).load(storage.require(spark, folder)))
 
 
 def _in_files(spark: SparkSession, path: str, least_files: int) -> tuple[str, DataFrame]:
