@@ -1,5 +1,6 @@
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward_tables import write_awkward_tables
@@ -46,3 +47,18 @@ def code_book(spark, tiny_dir):
 @pytest.fixture
 def out(tmp_path):
     return str(tmp_path / "out")
+
+
+@pytest.fixture(params=["data_dir", "awkward_dir"])
+def any_dir(request):
+    """The ordinary tables, and then the awkward ones."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def delivery_folder(tiny_dir, tmp_path_factory):
+    """The smallest table of delivered files, as files."""
+    folder = tmp_path_factory.mktemp("deliveries")
+    for file in pq.read_table(f"{tiny_dir}/visit_files.parquet").to_pylist():
+        (folder / f"{file['file_id']}.csv").write_bytes(file["content"])
+    return str(folder)

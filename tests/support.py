@@ -5,7 +5,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from wardlight.functions.vectors import as_array
@@ -88,3 +88,7 @@ def assert_sound_probabilities(frame):
 
 def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def read_csv(folder):
+    return pd.concat(map(pd.read_csv, sorted(Path(folder).glob("*.csv"))), ignore_index=True)

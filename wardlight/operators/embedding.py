@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from wardlight.errors import NoUsableRows, TooLarge, WidthMismatch
 from wardlight.functions.text import tokens
-from wardlight.functions.vectors import from_matrix
+from wardlight.functions.vectors import from_matrix, to_matrix
 from wardlight.schema import CLEAN_TEXTS
 from wardlight.session import ship_package
 from wardlight.sources import storage
