@@ -2,16 +2,20 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, blobs, matrix_of, pairwise_distances, physical_plan
+from wardlight.functions.vectors import as_vector
 from wardlight.operators import splitting
-from wardlight.operators.neighbors import SearchSizes, nearest_neighbors
+from wardlight.operators.cells import CellTree, SearchSizes
+from wardlight.operators.neighbors import nearest_neighbors
 from wardlight.operators.oversampling import SINGLE_SITE_TARGETS, Targets, oversample
 from wardlight.operators.weights import level_counts
 from wardlight.plans import balancing
 from wardlight.sources.tables import read_table
 
 SMALL_CELLS = SearchSizes(single_cell_rows=20, rows_per_cell=25, rows_per_tile=60)
+THREE_LAYERS = SearchSizes(single_cell_rows=20, rows_per_cell=15, rows_per_tile=60, branches=3)
 
 
 def brute_force_neighbors(points, levels, ids):
@@ -59,7 +63,7 @@ def test_levels_with_fewer_rows_than_folds(spark):
     assert sorted(row[0] for row in rows.selectExpr(splitting.fold_of(rows, level_counts(rows))).collect()) == [*range(5)]
 
 
-@pytest.mark.parametrize("sizes", [SearchSizes(), SearchSizes(rows_per_tile=60), SMALL_CELLS])
+@pytest.mark.parametrize("sizes", [SearchSizes(), SearchSizes(rows_per_tile=60), SMALL_CELLS, THREE_LAYERS])
 def test_neighbours_are_exact_however_the_search_is_cut_up(spark, sizes):
     random = np.random.default_rng(3)
     groups = [
@@ -79,6 +83,15 @@ def test_neighbours_are_exact_however_the_search_is_cut_up(spark, sizes):
     assert sorted(found.collect()) == brute_force_neighbors(points, levels, ids)
 
 
+def test_cells_stay_small_when_a_level_outgrows_one_layer(spark):
+    points = matrix_of(spark, np.random.default_rng(7).random((6000, 3)), [2] * 6000)
+    sparse = points.select("row_id", "level", F.unwrap_udt(as_vector(points)).alias("features"))
+    tree, placed = CellTree.grow(sparse, {2: 6000}, SearchSizes(rows_per_cell=50, branches=16))
+    sizes = placed.groupBy("cell").count().toPandas()["count"]
+    assert len(tree.layers) == 2 and sizes.sum() == 6000 and sizes.max() < 150
+    assert tree.visits(placed.withColumn("bound", F.lit(0.01))).count() < 3000
+
+
 def test_a_short_reach_still_finds_nearly_all_neighbours(spark, data_dir):
     rare = read_table(spark, data_dir, "feature_rows").where("level IN (1, 2, 5)")
     exact = balancing.class_neighbors(spark, data_dir).toPandas()

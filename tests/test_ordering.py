@@ -22,10 +22,12 @@ def test_medians_are_exact_however_close_or_extreme_the_values(spark):
         None: np.array([1.0, 2.0, 4.0, 8.0]),
     }
     rows = [(name, value) for name, values in groups.items() for value in [*values.tolist(), None]]
-    table = local_table(spark, [*rows, ("no number", None)], "name string, x double").repartition(5)
-    found = {row.name: row[2:] for row in quantiles.column_medians(table, ["x"], ["name"]).collect()}
+    table = local_table(spark, [*rows, ("no number", None)], "name string, value double").repartition(5)
+    found = {row.name: row[1:] for row in quantiles.group_medians(table, ["name"]).collect()}
     medians = {name: 2 * np.median(v / 2) if name == "huge" else np.median(v) for name, v in groups.items()}
     assert found == {name: (len(v), v.min(), medians[name], v.max()) for name, v in groups.items()}
+    counted = table.groupBy(F.expr("coalesce(name, 'None') AS column_name"), "value").agg(F.expr("count(*) AS times"))
+    assert quantiles.summaries(counted) == {str(name): summary for name, summary in found.items()}
 
 
 def test_numbering_runs_on_across_range_partitions(spark):

@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-import sys
-
-from wardlight.functions.sql import literal, mapped
+from wardlight.functions.sql import mapped
 from wardlight.schema import LEVELS
 
 # Spark's own cast also takes '10d', '0x1p3', 'nan' and 'inf', so the shape is checked first.
 _DECIMAL = r"\A\s*+[+-]?+(?:\d++[.,]?+\d*+|[.,]\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
 _WHOLE = r"\A\s*+[+-]?+\d++\s*+\z"
-_LARGEST = literal(sys.float_info.max)
 
 
 def is_finite(value: str) -> str:
-    """True for a real number, false for NaN and infinity, null for null."""
-    return f"({value} >= -{_LARGEST} AND {value} <= {_LARGEST})"
+    """True for a real number, false for NaN and infinity, null for null.
+
+    In this form Spark computes a costly value once; a comparison with constants would be copied into it.
+    """
+    return f"({value} - {value} = 0)"
 
 
 def finite(value: str) -> str:

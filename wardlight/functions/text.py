@@ -9,6 +9,9 @@ _KELVIN = "\N{KELVIN SIGN}"
 # White space at either end, and any character that is no such letter, digit or white space.
 _UNWANTED = rf"(?U)\A\s++|(?<!\s)\s++\z|[^A-Za-z{_DOTTED_I}{_KELVIN}0-9\s]++"
 
+# Most texts need nothing but lower case, which this tells far sooner than a search for the above.
+_PLAIN = r"\A(?! )[a-z A-Z0-9]*+(?<! )\z"
+
 
 def cleaned(text: str) -> str:
     """Lower-cased text, stripped at both ends and then rid of all but a-z, digits and white space.
@@ -16,7 +19,8 @@ def cleaned(text: str) -> str:
     The letters whose lower case depends on the machine's locale are mapped before ``lower`` sees them.
     """
     kept = f"regexp_replace(coalesce({text}, ''), r'{_UNWANTED}', '')"
-    return f"lower(replace(replace(replace({kept}, 'I', 'i'), '{_DOTTED_I}', 'i'), '{_KELVIN}', 'k'))"
+    folded = f"replace(replace({kept}, '{_DOTTED_I}', 'i'), '{_KELVIN}', 'k')"
+    return f"lower(replace(IF({text} RLIKE r'{_PLAIN}', {text}, {folded}), 'I', 'i'))"
 
 
 def tokens(clean_text: str) -> str:

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
 from wardlight.functions.vectors import softmax
-from wardlight.models.boosting.blocks import TEST_PART, Block
+from wardlight.models.boosting.blocks import TEST_PART, Block, Cuts
 from wardlight.models.boosting.trees import CLASSES, GRADIENT, HESSIAN, ROWS, Step, Trees
 
-_STRIPS_PER_CALL = 1024
+# Gradients are whole multiples of this. Their sums are then exact, so the trees depend neither on how rows
+# are divided among tasks nor on the order in which histograms are merged.
+_GRID = 2.0**-12
+
+_CELLS_PER_CALL = 1 << 15
 _SMALLEST_PROBABILITY = 1e-300
 
 
@@ -57,72 +62,59 @@ def _is_fitted(block: Block, held_part: int) -> np.ndarray:
 
 
 class Router:
-    """The node that each row of a block has reached in each tree, moved on as the trees grow."""
-
-    def __init__(self, block: Block):
-        self.block = block
-        self.row_starts = np.arange(len(block.label)) * block.bins.shape[1]
-        self.roots = np.repeat(np.arange(CLASSES)[:, None], len(block.label), axis=1)
-        self.node, self.depth = self.roots, 0
-
-    def descend(self, trees: Trees) -> np.ndarray:
-        for _ in range(self.depth, trees.depth):
-            own_bin = self.block.bins.take(trees.slot.take(self.node) + self.row_starts)
-            self.node = trees.child.take(self.node) + (own_bin > trees.last_left_bin.take(self.node))
-        self.depth = trees.depth
-        return self.node
-
-    def leaf_values(self, trees: Trees) -> np.ndarray:
-        if trees.was_pruned:
-            self.node, self.depth = self.roots, 0
-        return trees.value.take(self.descend(trees))
+    """The strips of a block that reach each node, divided further as the trees grow."""
+
+    def __init__(self, block: Block, cuts: Cuts, trees: Trees):
+        self.block, self.cuts, self.trees = block, cuts, trees
+        self.strips_at = dict.fromkeys(range(CLASSES), np.arange(len(block.strips)))
+        self.descend(number for number, _ in trees.walk())
+
+    def descend(self, parents: Iterable[int]) -> None:
+        for number in parents:
+            node, strips = self.trees.nodes[number], self.strips_at[number]
+            if node.children:
+                goes_right = self.block.bins[self.cuts.slot[node.cut]][strips] > self.cuts.last_left_bin[node.cut]
+                left, right = node.children
+                self.strips_at[left], self.strips_at[right] = strips.compress(~goes_right), strips.compress(goes_right)
+
+    def leaf_values(self) -> np.ndarray:
+        """What the trees add to the margins of every row."""
+        values = np.empty((CLASSES, len(self.block.strips)))
+        for number, node in self.trees.walk():
+            if not node.children:
+                values[node.tree][self.strips_at[number]] = node.value
+        return values[:, : len(self.block.label)]
 
 
 class Gradients:
-    """The gradients of the rows of a block that one model fits in one boosting round.
-
-    A gradient and its hessian share a 64-bit integer, so one scattered addition sums both.
-    """
+    """The gradients and hessians of the rows of a block that one model fits in one boosting round."""
 
     def __init__(self, block: Block, step: Step, held_part: int, probs: np.ndarray):
-        self.step = step
-        chosen = np.flatnonzero((_is_fitted(block, held_part) & step.is_sampled(block.ticket))[block.strip_row])
-        self.rows = block.strip_row[chosen].astype(np.intp)
-        self.strips = block.strips[chosen].astype(np.intp)
-        self.strip_of_pair = np.tile(np.arange(len(chosen)), CLASSES)
-        probs, weight = probs.take(self.rows, axis=1), block.weight[self.rows] / step.unit
-        gradient = np.rint((probs - (block.label[self.rows] == np.arange(CLASSES)[:, None])) * weight)
+        self.block, self.step = block, step
+        self.is_chosen = (_is_fitted(block, held_part) & step.is_sampled(block.ticket))[block.strip_row]
+        weight = block.weight / _GRID
+        gradient = np.rint((probs - (block.label == np.arange(CLASSES)[:, None])) * weight)
         hessian = np.ceil(2 * probs * (1 - probs) * weight)
-        self.packed = ((gradient.astype(np.int64) << 32) + hessian.astype(np.int64)).ravel()
-
-    def nodes_reached(self, router: Router, trees: Trees) -> np.ndarray:
-        """The node of every pair of a tree and a chosen strip."""
-        return router.descend(trees).take(self.rows, axis=1).ravel()
+        self.amounts = _GRID * np.stack([gradient, hessian], axis=1).take(block.strip_row, axis=2, mode="wrap")
 
-    def tails(self, reached: np.ndarray, trees: Trees, nodes: np.ndarray) -> np.ndarray:
+    def tails(self, router: Router, nodes: Sequence[int]) -> np.ndarray:
         """``[channel, node, cut]``: the sums over the tail of every cut, and then over the whole node."""
-        cuts, counting = self.step.cuts, bool(self.step.settings.min_child_rows)
-        stride, strip_width = len(cuts) + 2, self.strips.shape[1]
-        offset_of_node = np.full(len(trees.tree), -1)
-        offset_of_node[nodes] = np.arange(len(nodes)) * stride
-        offsets = offset_of_node.take(reached)
-        pairs = np.flatnonzero(offsets >= 0)
-        histograms = np.zeros((1 + counting, len(nodes) * stride), np.int64)
-        for start in range(0, len(pairs), _STRIPS_PER_CALL):
-            some = pairs[start : start + _STRIPS_PER_CALL]
-            cells = self.strips.take(self.strip_of_pair.take(some), axis=0)
-            cells += offsets.take(some)[:, None]
-            np.add.at(histograms[0], cells.ravel(), self.packed.take(some).repeat(strip_width))
-            if counting:
-                np.add.at(histograms[1], cells.ravel(), 1)
-
-        # Running sums may wrap around, but their differences within a run are right.
-        running = np.zeros((1 + counting, len(nodes), stride), np.int64)
-        np.cumsum(histograms.reshape(running.shape)[:, :, :-1], axis=2, out=running[:, :, 1:])
-        sums = running[:, :, 1:] - running.take(np.append(cuts.run_start, len(cuts)), axis=2)
-        tails = np.empty((2 + counting, *sums.shape[1:]), np.int32)
-        tails[GRADIENT], tails[HESSIAN], tails[ROWS:] = sums[0] >> 32, sums[0], sums[1:]
-        return tails
+        cuts, counts_rows = self.step.cuts, ROWS in self.step.settings.leaf_minimums
+        cell_count, strip_width = cuts.spare_cell + 1, self.block.strips.shape[1]
+        histograms = np.zeros((2 + counts_rows, len(nodes), cell_count))
+        strips_per_call = max(1, _CELLS_PER_CALL // strip_width)
+        for place, node in enumerate(nodes):
+            strips = router.strips_at[node]
+            chosen = strips.compress(self.is_chosen[strips])
+            gradient, hessian = self.amounts[router.trees.nodes[node].tree]
+            for start in range(0, len(chosen), strips_per_call):
+                some = chosen[start : start + strips_per_call]
+                cells = self.block.strips.take(some, axis=0).ravel().astype(np.intp)
+                histograms[GRADIENT, place] += np.bincount(cells, gradient[some].repeat(strip_width), cell_count)
+                histograms[HESSIAN, place] += np.bincount(cells, hessian[some].repeat(strip_width), cell_count)
+                if counts_rows:
+                    histograms[ROWS, place] += np.bincount(cells, minlength=cell_count)
+        return cuts.tails(histograms)
 
 
 def score(block: Block, held_part: int, margins: np.ndarray) -> tuple[np.ndarray, Scores]:

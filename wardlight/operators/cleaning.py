@@ -31,7 +31,7 @@ def recoded(code_book: CodeBook, columns: Sequence[str] = CODED_CELLS) -> list[s
 
     def label(column: str) -> str:
         labels = {float(code): name for code, name in code_book.labels(column).items()}
-        return mapped(numbers.decimal(column), labels, "STRING", DEFAULT_LABELS.get(column, UNKNOWN_LABEL))
+        return mapped(numbers.number(column), labels, "STRING", DEFAULT_LABELS.get(column, UNKNOWN_LABEL))
 
     return [f"{label(column)} AS {column}" for column in columns]
 

@@ -13,13 +13,12 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.errors import NoUsableRows, TooLarge, WidthMismatch
 from wardlight.functions.text import tokens
-from wardlight.functions.vectors import from_matrix, to_matrix
+from wardlight.functions.vectors import from_matrix
 from wardlight.schema import CLEAN_TEXTS
 from wardlight.session import ship_package
 from wardlight.sources import storage
@@ -31,6 +30,8 @@ WORD_BUCKETS = 1 << 16
 SIGHTINGS_FOR_HALF_TRUST = 5
 OWN_WORD_WEIGHT = 0.02
 
+_KINDS: dict[str, type[TextEncoder]] = {}
+
 
 class TextEncoder(ABC):
     """An encoder is a dataclass of settings; the same settings always give the same vectors."""
@@ -38,10 +39,18 @@ class TextEncoder(ABC):
     kind: ClassVar[str]
     width: int
 
+    def __init_subclass__(cls) -> None:
+        if "kind" in vars(cls):
+            _KINDS[cls.kind] = cls
+
     @abstractmethod
     def encode(self, rows: DataFrame, text: str, output: str) -> DataFrame:
         """Add the ML vector ``output`` of ``width`` slots for the cleaned, non-null column ``text``."""
 
+    def encode_as_floats(self, rows: DataFrame, text: str, output: str) -> DataFrame:
+        """Like ``encode``, but ``output`` is an array of floats."""
+        return self.encode(rows, text, output).withColumn(output, vector_to_array(output, "float32"))
+
     def settings(self) -> dict:
         return {"kind": self.kind, **asdict(self)}
 
@@ -50,8 +59,7 @@ class TextEncoder(ABC):
 
     @staticmethod
     def from_settings(settings: dict) -> TextEncoder:
-        kinds = {encoder.kind: encoder for encoder in TextEncoder.__subclasses__()}
-        return kinds[settings["kind"]](**{name: value for name, value in settings.items() if name != "kind"})
+        return _KINDS[settings["kind"]](**{name: value for name, value in settings.items() if name != "kind"})
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> TextEncoder:
@@ -75,8 +83,22 @@ class HashingEncoder(TextEncoder):
         return Normalizer(inputCol="_counts", outputCol=output).transform(counted).drop("_terms", "_counts")
 
 
+class DenseEncoder(TextEncoder):
+    """An encoder whose vectors are computed as arrays of floats."""
+
+    @abstractmethod
+    def floats(self, spark: SparkSession, text: str) -> Column: ...
+
+    def encode(self, rows: DataFrame, text: str, output: str) -> DataFrame:
+        return self.encode_as_floats(rows, text, output).withColumn(output, array_to_vector(output))
+
+    def encode_as_floats(self, rows: DataFrame, text: str, output: str) -> DataFrame:
+        ship_package(rows.sparkSession)
+        return rows.withColumn(output, self.floats(rows.sparkSession, text))
+
+
 @dataclass(frozen=True)
-class SentenceEncoder(TextEncoder):
+class SentenceEncoder(DenseEncoder):
     """A pretrained transformer exported to ONNX, with its token states averaged and normalised.
 
     ``folder`` holds ``model.onnx`` and ``tokenizer.json`` on shared storage. A text longer than the
@@ -88,9 +110,8 @@ class SentenceEncoder(TextEncoder):
     width: int = TEXT_WIDTH
     window: int = 256
 
-    def encode(self, rows: DataFrame, text: str, output: str) -> DataFrame:
-        ship_package(rows.sparkSession)
-        files = _broadcast_model_files(rows.sparkSession, self.folder)
+    def floats(self, spark: SparkSession, text: str) -> Column:
+        files = _broadcast_model_files(spark, self.folder)
 
         @F.arrow_udf("array<float>")
         def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -100,7 +121,7 @@ class SentenceEncoder(TextEncoder):
                 vectors = network.encode(repeats.dictionary.to_pylist())
                 yield from_matrix(vectors[repeats.indices.to_numpy()])
 
-        return rows.withColumn(output, array_to_vector(encoded(text)))
+        return encoded(text)
 
 
 @cache
@@ -157,7 +178,7 @@ class _Transformer:
 
 
 @dataclass(frozen=True)
-class ContextEncoder(TextEncoder):
+class ContextEncoder(DenseEncoder):
     """Sums word vectors that ``pretrain`` learned from visit texts, for sites without a sentence model.
 
     A word's vector tells how the other text of its visits differs from the average text. Complaints that
@@ -171,44 +192,54 @@ class ContextEncoder(TextEncoder):
 
     @classmethod
     def pretrain(cls, visits: DataFrame, path: str, width: int = TEXT_WIDTH) -> ContextEncoder:
-        """Learn from the two cleaned texts of all visits, in one aggregation."""
-        pairs = visits.selectExpr(
-            "stack(2, complaint_clean, diagnosis_clean, diagnosis_clean, complaint_clean) AS (text, other)"
-        )
-        contexts = HashingEncoder(width).encode(pairs, "other", "context")
-        per_word = (
-            contexts.select(F.explode(F.array_distinct(_word_buckets("text"))).alias("bucket"), "context")
-            .groupBy("bucket")
-            .agg(F.count("*").alias("n"), vector_to_array(Summarizer.mean(F.col("context")), "float32").alias("mean"))
+        """Learn from the two cleaned texts of all visits. Equal pairs of texts are counted first."""
+        pairs = visits.groupBy(*CLEAN_TEXTS).count()
+        both_ways = "stack(2, complaint_clean, diagnosis_clean, diagnosis_clean, complaint_clean) AS (text, other)"
+        # One slot beyond the context counts how often the word was seen.
+        entries = f"inline(arrays_zip(array_append(context.indices, {width}), array_append(context.values, 1D)))"
+        totals = (
+            HashingEncoder(width)
+            .encode(pairs.selectExpr("count", both_ways), "other", "context")
+            .select("count", F.unwrap_udt("context").alias("context"), F.array_distinct(_word_buckets("text")))
+            .toDF("count", "context", "buckets")
+            .selectExpr("count", "buckets", f"{entries} AS (slot, value)")
+            .selectExpr("explode(buckets) AS bucket", "slot", "count * value AS amount")
+            .groupBy("bucket", "slot")
+            .agg(F.expr("FLOAT(sum(amount)) AS total"))
             .toArrow()
-            .sort_by("bucket")
         )
-        if not len(per_word):
+        if not len(totals):
             raise NoUsableRows("there is no word to learn from")
-        means, counts = to_matrix(per_word["mean"]), per_word["n"].to_numpy()
+        buckets, line = np.unique(totals["bucket"], return_inverse=True)
+        sums = np.zeros((len(buckets), width + 1))
+        sums[line, totals["slot"].to_numpy()] = totals["total"].to_numpy()
+        counts = sums[:, width]
+        means = sums[:, :width] / counts[:, None]
         trust = counts / (counts + SIGHTINGS_FOR_HALF_TRUST)
         vectors = (trust[:, None] * (means - np.average(means, axis=0, weights=counts))).astype(np.float32)
-        storage.write_arrays(visits.sparkSession, path, {"buckets": per_word["bucket"].to_numpy(), "vectors": vectors})
+        storage.write_arrays(visits.sparkSession, path, {"buckets": buckets, "vectors": vectors})
         return cls(path, width)
 
-    def encode(self, rows: DataFrame, text: str, output: str) -> DataFrame:
-        ship_package(rows.sparkSession)
-        learned = storage.read_arrays(rows.sparkSession, self.path)
+    def floats(self, spark: SparkSession, text: str) -> Column:
+        learned = spark.sparkContext.broadcast(storage.read_arrays(spark, self.path))
 
         @F.arrow_udf("array<float>")
-        def encoded(texts: pa.Array) -> pa.Array:
-            buckets, text_no = texts.flatten().to_numpy(), texts.value_parent_indices().to_numpy()
-            place = np.searchsorted(learned["buckets"], buckets).clip(max=len(learned["buckets"]) - 1)
-            words = learned["vectors"][place]
-            words[learned["buckets"][place] != buckets] = 0
-            # A trace of the word itself keeps rare and unseen words from vanishing.
-            words[np.arange(len(words)), buckets % self.width] += OWN_WORD_WEIGHT
-            with_words, starts = np.unique(text_no, return_index=True)
-            sums = np.zeros((len(texts), self.width), np.float32)
-            sums[with_words] = np.add.reduceat(words, starts)
-            return from_matrix(_unit_length(sums))
-
-        return rows.withColumn(output, array_to_vector(encoded(_word_buckets(text))))
+        def encoded(texts: pa.Array, words: pa.Array) -> pa.Array:
+            text_no = texts.dictionary_encode().indices.to_numpy()
+            distinct = words.take(np.unique(text_no, return_index=True)[1])
+            return from_matrix(self._sum_words(distinct, **learned.value)[text_no])
+
+        return encoded(text, _word_buckets(text))
+
+    def _sum_words(self, texts: pa.ListArray, buckets: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+        words, text_no = texts.flatten().to_numpy(), texts.value_parent_indices().to_numpy()
+        place = np.searchsorted(buckets, words).clip(max=len(buckets) - 1)
+        is_known = buckets[place] == words
+        per_text = np.split(place[is_known], np.searchsorted(text_no[is_known], np.arange(1, len(texts))))
+        sums = np.array([vectors[known].sum(axis=0) for known in per_text])
+        # A trace of the word itself keeps rare and unseen words from vanishing.
+        np.add.at(sums, (text_no, words % self.width), OWN_WORD_WEIGHT)
+        return _unit_length(sums)
 
 
 def _word_buckets(text: str) -> Column:
@@ -223,6 +254,5 @@ def _unit_length(vectors: np.ndarray) -> np.ndarray:
 def embed_texts(visits: DataFrame, encoder: TextEncoder) -> DataFrame:
     """Add ``complaint_vector`` and ``diagnosis_vector``, as float arrays, for the two cleaned texts."""
     for text in CLEAN_TEXTS:
-        output = text.replace("_clean", "_vector")
-        visits = encoder.encode(visits, text, output).withColumn(output, vector_to_array(output, "float32"))
+        visits = encoder.encode_as_floats(visits, text, text.replace("_clean", "_vector"))
     return visits

@@ -119,8 +119,7 @@ class Preprocessing:
         def value(slot: Slot) -> str:
             source, source_type = slot.source_column, types.get(slot.source_column)
             if slot.block == "numeric" and isinstance(source_type, NumericType):
-                scaled = standardized(source, slot.fill_value, slot.center, slot.spread)
-                return f"coalesce(nanvl({scaled}, NULL), 0D)"
+                return standardized(source, slot.fill_value, slot.center, slot.spread)
             if slot.block == "categorical" and isinstance(source_type, StringType):
                 label = f"coalesce({source}, {literal(self.label_fills.get(source))})"
                 return f"IF({label} = {literal(slot.category)}, 1D, 0D)"

@@ -9,7 +9,7 @@ from wardlight.functions import numbers
 from wardlight.functions.flags import FORM_RULES
 from wardlight.functions.sql import mapped
 from wardlight.operators.cleaning import cleaned_texts, labelled, parsed
-from wardlight.operators.quantiles import column_medians, long_form, medians_of
+from wardlight.operators.quantiles import group_medians, long_form, summaries
 from wardlight.schema import CLEAN_TEXTS, FLAGS, LABEL_CELL, LEVELS, MEASUREMENTS
 from wardlight.session import in_parallel, materialize
 
@@ -34,22 +34,29 @@ def label_losses(visits: DataFrame) -> DataFrame:
 
 
 def measurement_gaps(visits: DataFrame) -> DataFrame:
-    """Per hospital and measurement, the cells that will be imputed, and its median against the shared one."""
-    is_null = (f"{name} IS NULL AS null_{name}" for name in MEASUREMENTS)
-    typed = materialize(labelled(visits).selectExpr("site_id", *is_null, *parsed()))
-    overall, per_site = in_parallel(
-        visits.sparkSession,
-        [lambda: medians_of(typed, MEASUREMENTS), lambda: column_medians(typed, MEASUREMENTS, ["site_id"])],
+    """Per hospital and measurement, the cells that will be imputed, and its median against the shared one.
+
+    Equal cells are counted first, so the records are scanned once and each distinct text is parsed once.
+    """
+    groups = ["site_id", "column_name"]
+    cells = long_form(labelled(visits), MEASUREMENTS, ["site_id"]).groupBy(*groups, "value").count()
+    values = materialize(
+        cells.selectExpr(*groups, "value IS NULL AS is_null", f"{numbers.number('value')} AS value", "count AS times")
     )
-    counts = ", ".join(
-        f"""struct('{name}' AS measurement, count(*) AS records, count_if(null_{name}) AS null_cells,
-                   count(*) - count_if(null_{name}) - count({name}) AS unreadable)"""
-        for name in MEASUREMENTS
+    overall, per_site = in_parallel(
+        visits.sparkSession, [lambda: summaries(values), lambda: group_medians(values, groups)]
     )
-    gaps = typed.groupBy("site_id").agg(F.expr(f"array({counts}) AS gaps")).selectExpr("site_id", "inline(gaps)")
-    medians = per_site.selectExpr("site_id AS site", "column_name", "median AS site_median")
-    return gaps.join(medians, F.expr("site_id <=> site AND measurement = column_name"), "left").selectExpr(
-        *gaps.columns, "site_median", f"{mapped('measurement', overall, 'DOUBLE')} AS overall_median"
+    overall_medians = {column: summary.median for column, summary in overall.items()}
+    return (
+        values.unionByName(per_site.select(*groups, "median"), allowMissingColumns=True)
+        .groupBy("site_id", F.col("column_name").alias("measurement"))
+        .agg(
+            F.expr("sum(times) AS records"),
+            F.expr("sum(IF(is_null, times, 0)) AS null_cells"),
+            F.expr("sum(IF(value IS NULL AND NOT is_null, times, 0)) AS unreadable"),
+            F.expr("max(median) AS site_median"),
+        )
+        .selectExpr("*", f"{mapped('measurement', overall_medians, 'DOUBLE')} AS overall_median")
     )
 
 

@@ -10,20 +10,28 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlight.operators.joins import lookup
 from wardlight.session import materialize
+from wardlight.sources.tables import local_table
 
 BUCKETS_PER_DOUBLING = 4096
 BUCKETS_PER_REFINEMENT = 65536
 
-MIDDLE_RANKS = {"lower_middle": "(n + 1) DIV 2", "upper_middle": "n DIV 2 + 1"}
-MEDIAN = "IF(lower_middle = upper_middle, lower_middle, lower_middle / 2 + upper_middle / 2)"
+MEDIAN_RANKS = {"least": "1", "lower_middle": "(n + 1) DIV 2", "upper_middle": "n DIV 2 + 1", "greatest": "n"}
 
-_IS_SETTLED = "low = high OR rank = 1 OR rank = size"
+
+class Summary(NamedTuple):
+    """How many numbers a column has, and the least, the exact median and the greatest of them."""
+
+    n: int
+    least: float
+    median: float
+    greatest: float
 
 
 def magnitude_bucket(value: str) -> str:
@@ -35,9 +43,11 @@ def magnitude_bucket(value: str) -> str:
 def _histogram(values: DataFrame, keys: Sequence[str], bucket: str) -> DataFrame:
     """Per bucket its ``size``, ``low`` and ``high``, the values ``before`` it and the group's ``total``."""
     group = Window.partitionBy(*keys)
+    size = "sum(times)" if "times" in values.columns else "count(*)"
     return (
-        values.groupBy(*keys, F.expr(bucket).alias("bucket"))
-        .agg(F.expr("count(*) AS size"), F.expr("min(value) AS low"), F.expr("max(value) AS high"))
+        values.where("value IS NOT NULL")
+        .groupBy(*keys, F.expr(bucket).alias("bucket"))
+        .agg(F.expr(f"{size} AS size"), F.expr("min(value) AS low"), F.expr("max(value) AS high"))
         .withColumns(
             {
                 "before": F.sum("size").over(group.orderBy("bucket")) - F.col("size"),
@@ -48,31 +58,54 @@ def _histogram(values: DataFrame, keys: Sequence[str], bucket: str) -> DataFrame
 
 
 def _brackets(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The bucket of every wanted rank, with the rank counted from the start of that bucket."""
-    holding = histogram.where("rank > before AND rank <= before + size")
-    return materialize(
-        holding.selectExpr(*keys, "n", "statistic", "rank - before AS rank", "size", "low", "high")
+    """The bucket of every wanted rank, the rank within it, and the value ``found`` if that settles it."""
+    return (
+        histogram.where("rank > before AND rank <= before + size")
+        .selectExpr(*keys, "n", "statistic", "rank - before AS rank", "size", "low", "high")
+        .selectExpr("*", "CASE WHEN rank = 1 OR low = high THEN low WHEN rank = size THEN high END AS found")
     )
 
 
+def _first_brackets(values: DataFrame, keys: Sequence[str], ranks: Mapping[str, str]) -> DataFrame:
+    wanted = ", ".join(f"'{name}', CAST({rank} AS BIGINT)" for name, rank in ranks.items())
+    coarse = _histogram(values, keys, magnitude_bucket("value")).withColumnRenamed("total", "n")
+    return _brackets(coarse.selectExpr("*", f"explode(map({wanted})) AS (statistic, rank)"), keys)
+
+
+def _narrowed(values: DataFrame, keys: Sequence[str], unsettled: DataFrame) -> DataFrame:
+    inside = lookup(values, unsettled, keys, "inner").where("value BETWEEN low AND high")
+    bucket = f"floor((value - low) / (high - low) * {BUCKETS_PER_REFINEMENT})"
+    return _brackets(_histogram(inside, [*keys, "n", "statistic", "rank"], bucket), keys)
+
+
 def order_statistics(values: DataFrame, keys: Sequence[str], ranks: Mapping[str, str]) -> DataFrame:
     """Per group, the count ``n`` of its non-null ``value``s and the value at each of the named ranks.
 
     A rank is SQL over ``n`` and the keys that counts from 1; one outside the group gives null. Values
-    are finite doubles or integers. A group with no value at any rank has no row.
+    are finite doubles or integers, and count as often as a ``times`` column says, if there is one.
+    A group with no value at any rank has no row.
     """
-    values = values.select(*keys, "value").where("value IS NOT NULL")
-    wanted = ", ".join(f"'{name}', CAST({rank} AS BIGINT)" for name, rank in ranks.items())
-    coarse = _histogram(values, keys, magnitude_bucket("value")).withColumnRenamed("total", "n")
-    passes = [_brackets(coarse.selectExpr("*", f"explode(map({wanted})) AS (statistic, rank)"), keys)]
-
-    while not (unsettled := passes[-1].where(f"NOT ({_IS_SETTLED})")).isEmpty():
-        inside = lookup(values, unsettled, keys, "inner").where("value BETWEEN low AND high")
-        bucket = f"floor((value - low) / (high - low) * {BUCKETS_PER_REFINEMENT})"
-        passes.append(_brackets(_histogram(inside, [*keys, "n", "statistic", "rank"], bucket), keys))
-
-    found = [F.expr(f"max(IF(statistic = '{name}', IF(rank = 1, low, high), NULL)) AS {name}") for name in ranks]
-    return reduce(DataFrame.union, passes).where(_IS_SETTLED).groupBy(*keys, "n").agg(*found)
+    passes = [materialize(_first_brackets(values, keys, ranks))]
+    while not (unsettled := passes[-1].where("found IS NULL")).isEmpty():
+        passes.append(materialize(_narrowed(values, keys, unsettled)))
+    found = [F.expr(f"max(IF(statistic = '{name}', found, NULL)) AS {name}") for name in ranks]
+    return reduce(DataFrame.union, passes).groupBy(*keys, "n").agg(*found)
+
+
+def fetch_order_statistics(values: DataFrame, key: str, ranks: Mapping[str, str]) -> dict[Any, dict[str, Any]]:
+    """``order_statistics`` as dictionaries without nulls, for a key with few values, such as the level."""
+    statistics: dict[Any, dict[str, Any]] = {}
+    brackets = _first_brackets(values, [key], ranks)
+    while True:
+        unsettled = []
+        for row in brackets.collect():
+            if row.found is None:
+                unsettled.append(row)
+            else:
+                statistics.setdefault(row[key], {"n": row.n})[row.statistic] = row.found
+        if not unsettled:
+            return statistics
+        brackets = _narrowed(values, [key], local_table(values.sparkSession, unsettled, brackets.schema.toDDL()))
 
 
 def long_form(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -81,14 +114,23 @@ def long_form(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ())
     return rows.selectExpr(*keep, f"stack({len(columns)}, {pairs}) AS (column_name, value)")
 
 
-def column_medians(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """Per group and ``column_name`` with any number: ``n``, ``least``, exact ``median`` and ``greatest``."""
-    groups = [*keys, "column_name"]
-    ranks = {"least": "1", **MIDDLE_RANKS, "greatest": "n"}
-    statistics = order_statistics(long_form(rows, columns, keys), groups, ranks)
-    return statistics.selectExpr(*groups, "n", "least", f"{MEDIAN} AS median", "greatest")
+def group_medians(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The fields of ``Summary`` for each of any number of groups that has a non-null ``value``."""
+    median = "IF(lower_middle = upper_middle, lower_middle, lower_middle / 2 + upper_middle / 2) AS median"
+    return order_statistics(values, keys, MEDIAN_RANKS).selectExpr(*keys, "n", "least", median, "greatest")
+
+
+def summaries(values: DataFrame) -> dict[str, Summary]:
+    """The ``Summary`` of each column of a ``long_form`` that has any number."""
+
+    def summary(n: int, least: float, lower_middle: float, upper_middle: float, greatest: float) -> Summary:
+        median = lower_middle if lower_middle == upper_middle else lower_middle / 2 + upper_middle / 2
+        return Summary(n, least, median, greatest)
+
+    statistics = fetch_order_statistics(values, "column_name", MEDIAN_RANKS)
+    return {column: summary(**found) for column, found in sorted(statistics.items())}
 
 
 def medians_of(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     """The exact median of each column that has any number."""
-    return {row.column_name: row.median for row in column_medians(rows, columns).collect()}
+    return {column: found.median for column, found in summaries(long_form(rows, columns)).items()}

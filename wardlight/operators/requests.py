@@ -70,8 +70,8 @@ def validated(forms: DataFrame, code_book: CodeBook) -> DataFrame:
     tests = {name: f"{name} BETWEEN {low} AND {high}" for name, (low, high) in FORM_RANGES.items()}
     tests |= {name: f"{name} IN ({literals(_choices(code_book, name) or [None])})" for name in FORM_LABELS}
     tests |= {name: f"{name} IS NOT NULL" for name in FORM_TEXTS}
-    faults = ", ".join(f"IF({test}, '', '{name}')" for name, test in sorted(tests.items()))
-    checked = forms.selectExpr("*", f"array_remove(array({faults}), '') AS bad_fields")
+    faults = ", ".join(f"IF({test}, NULL, '{name}')" for name, test in sorted(tests.items()))
+    checked = forms.selectExpr("*", f"array_compact(array({faults})) AS bad_fields")
     return checked.selectExpr("*", "size(bad_fields) = 0 AS accepted")
 
 
@@ -137,11 +137,12 @@ class RequestScorer:
                           WHEN width IS NULL THEN 'no_model'
                           WHEN width > {self.preprocessing.width} THEN 'too_few_features'
                           ELSE 'ok' END"""
+        used_slots = "filter(sequence(0, width - 1), slot -> get(x, slot) != 0)"
         scores = """zip_with(bias, weights, (intercept, row) ->
-            intercept + aggregate(transform(row, (weight, slot) -> weight * x[slot]), 0D, (a, b) -> a + b))"""
+            intercept + aggregate(used_slots, 0D, (total, slot) -> total + row[slot] * x[slot]))"""
         predicted = (
             lookup(vectors, self.models, ["model_name"])
-            .selectExpr("*", f"{status} AS status")
+            .selectExpr("*", f"{status} AS status", f"{used_slots} AS used_slots")
             .selectExpr(*keep, "status", "artifact_id", f"IF(status = 'ok', {scores}, NULL) AS scores")
             .selectExpr(
                 *keep,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from itertools import starmap
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from wardlight.functions.flags import TRAINING_RULES
 from wardlight.functions.sql import literal
 from wardlight.operators.cleaning import with_training_flags
-from wardlight.operators.quantiles import column_medians
+from wardlight.operators.quantiles import Summary, long_form, summaries
 from wardlight.schema import FLAGS, MEASUREMENTS
 from wardlight.sources.tables import collect_bounded, local_table
 
@@ -29,23 +30,26 @@ class Scaling(NamedTuple):
 
 
 def standardized(value: str, fill_value: float | None, center: float | None, spread: float | None) -> str:
-    """SQL for a filled, centred and scaled value. A constant feature is only centred."""
-    filled = f"coalesce(nanvl(CAST({value} AS DOUBLE), NULL), {literal(fill_value)})"
-    return f"(({filled} - {literal(center)}) / {literal(1.0 if spread == 0 else spread)})"
+    """SQL for a filled, centred and scaled value, 0 if it cannot be computed. A constant is only centred."""
 
+    def scaled(number: str) -> str:
+        return f"nanvl(({number} - {literal(center)}) / {literal(1.0 if spread == 0 else spread)}, NULL)"
 
-def _unit(summary: Row) -> float:
+    return f"coalesce({scaled(f'CAST({value} AS DOUBLE)')}, coalesce({scaled(literal(fill_value))}, 0D))"
+
+
+def _unit(summary: Summary) -> float:
     """A power of two near the column's largest number: dividing by it is exact and keeps squares finite."""
     return math.ldexp(1.0, math.frexp(max(abs(summary.least), abs(summary.greatest)))[1] - 1)
 
 
-def _moments(summary: Row) -> str:
-    value = f"coalesce({summary.column_name}, {literal(summary.median)}) / {literal(_unit(summary))}"
-    return f"array(avg({value}), stddev_pop({value})) AS {summary.column_name}"
+def _moments(column: str, summary: Summary) -> str:
+    value = f"coalesce({column}, {literal(summary.median)}) / {literal(_unit(summary))}"
+    return f"array(avg({value}), stddev_pop({value})) AS {column}"
 
 
-def _scaling(summary: Row, totals: Row) -> Scaling:
-    center, spread = (moment * _unit(summary) for moment in totals[summary.column_name])
+def _scaling(column: str, summary: Summary, totals: Row) -> Scaling:
+    center, spread = (moment * _unit(summary) for moment in totals[column])
     if summary.least == summary.greatest:
         center, spread = summary.median, 0.0
     return Scaling(totals.records - summary.n, summary.median, center, spread)
@@ -61,23 +65,23 @@ def _flag_scaling(at_least: Sequence[int], records: int) -> Scaling:
 
 def fit_scaling(rows: DataFrame, columns: Sequence[str]) -> dict[str, Scaling]:
     """Fit the columns that have any number, in two scans however many they are."""
-    summaries = {row.column_name: row for row in column_medians(rows, columns).collect()}
-    totals = rows.selectExpr("count(*) AS records", *map(_moments, summaries.values())).first()
-    return {column: _scaling(summaries[column], totals) for column in columns if column in summaries}
+    found = summaries(long_form(rows, columns))
+    totals = rows.selectExpr("count(*) AS records", *starmap(_moments, found.items())).first()
+    return {column: _scaling(column, found[column], totals) for column in columns if column in found}
 
 
-def fit_visit_scaling(visits: DataFrame) -> dict[str, Scaling]:
+def fit_visit_scaling(visits: DataFrame, columns: Sequence[str] = MEASUREMENTS) -> dict[str, Scaling]:
     """Fit the measurements of cleaned visits and, in the same two scans, the flags derived from them."""
-    summaries = {row.column_name: row for row in column_medians(visits, MEASUREMENTS).collect()}
-    flagged = with_training_flags(visits, {name: row.median for name, row in summaries.items()})
+    found = summaries(long_form(visits, columns))
+    flagged = with_training_flags(visits, {column: summary.median for column, summary in found.items()})
     grade_counts = [
         f"array({', '.join(f'count_if({flag} >= {grade})' for grade in range(1, _TOP_GRADE + 1))}) AS {flag}"
         for flag in FLAGS
     ]
-    totals = flagged.selectExpr("count(*) AS records", *map(_moments, summaries.values()), *grade_counts).first()
+    totals = flagged.selectExpr("count(*) AS records", *starmap(_moments, found.items()), *grade_counts).first()
     if not totals.records:
         return {}
-    measurements = {name: _scaling(summaries[name], totals) for name in MEASUREMENTS if name in summaries}
+    measurements = {column: _scaling(column, found[column], totals) for column in columns if column in found}
     return measurements | {flag: _flag_scaling(totals[flag], totals.records) for flag in FLAGS}
 
 

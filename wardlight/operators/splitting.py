@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from wardlight.functions import draws
 from wardlight.functions.sql import mapped
-from wardlight.operators.quantiles import order_statistics
+from wardlight.operators.quantiles import fetch_order_statistics
 from wardlight.operators.weights import Counts, level_counts
 from wardlight.schema import SEED
 
@@ -38,8 +38,8 @@ def held_out_quotas(counts: Counts, share: Fraction = TEST_SHARE) -> dict[int, i
 def _among_lowest(rows: DataFrame, ticket: str, quotas: list[Mapping[int, int]]) -> list[str]:
     """For each set of quotas, SQL that is true for just so many rows of each level."""
     ranks = {f"cut{number}": mapped("level", quota, "BIGINT") for number, quota in enumerate(quotas)}
-    found = order_statistics(rows.selectExpr("level", f"{ticket} AS value"), ["level"], ranks).collect()
-    thresholds = ({row.level: row[cut] for row in found if row[cut] is not None} for cut in ranks)
+    found = fetch_order_statistics(rows.selectExpr("level", f"{ticket} AS value"), "level", ranks)
+    thresholds = ({level: cuts[cut] for level, cuts in found.items() if cut in cuts} for cut in ranks)
     return [f"coalesce({ticket} <= {mapped('level', limits, 'BIGINT')}, false)" for limits in thresholds]
 
 

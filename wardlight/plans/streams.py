@@ -8,20 +8,31 @@ from wardlight.plans.serving import saved_scorer
 from wardlight.session import work_folder
 from wardlight.sources.code_book import read_code_book
 from wardlight.sources.tables import table_path
-from wardlight.streaming import intake, monitors
-from wardlight.streaming.runner import REQUEST_SCHEMA, replay
+from wardlight.streaming import intake, monitors, runner
+
+_SCHEMAS = {
+    "triage_requests": runner.REQUEST_SCHEMA,
+    "visit_files": runner.FILE_SCHEMA,
+    "ed_visits": runner.RECORD_SCHEMA,
+    "model_outputs": runner.OUTPUT_SCHEMA,
+    "search_trials": runner.TRIAL_SCHEMA,
+}
+
+
+def _replayed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return runner.replay(spark, table_path(data_dir, table), _SCHEMAS[table])
 
 
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """One result per form, however often and however late the form arrives."""
-    forms, out = replay(spark, table_path(data_dir, "triage_requests"), REQUEST_SCHEMA), work_folder(spark, "scoring")
+    forms, out = _replayed(spark, data_dir, "triage_requests"), work_folder(spark, "scoring")
     intake.score_forms(forms, saved_scorer(spark, data_dir), out).awaitTermination()
     return spark.read.parquet(f"{out}/scores")
 
 
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned, labelled visits of all files, taken in as they are delivered."""
-    files, out = replay(spark, table_path(data_dir, "visit_files")), work_folder(spark, "intake")
+    files, out = _replayed(spark, data_dir, "visit_files"), work_folder(spark, "intake")
     intake.ingest_files(files, read_code_book(spark, data_dir), out).awaitTermination()
     return intake.ingested_visits(spark, out).read()
 
@@ -29,26 +40,26 @@ def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class counts and weights that follow new visits and corrections of their levels."""
     out = work_folder(spark, "class-weights")
-    monitors.track_class_weights(replay(spark, table_path(data_dir, "ed_visits")), out).awaitTermination()
+    monitors.track_class_weights(_replayed(spark, data_dir, "ed_visits"), out).awaitTermination()
     return monitors.class_weights_table(spark, out).read()
 
 
 def stream_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every model's running confusion matrix and headline metrics."""
     out = work_folder(spark, "model-metrics")
-    monitors.track_model_metrics(replay(spark, table_path(data_dir, "model_outputs")), out).awaitTermination()
+    monitors.track_model_metrics(_replayed(spark, data_dir, "model_outputs"), out).awaitTermination()
     return monitors.model_metrics_table(spark, out).read()
 
 
 def stream_daily_under_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dangerous under-triage per model and day, with late rows counted in their own day."""
     out = work_folder(spark, "daily-under-triage")
-    monitors.track_daily_under_triage(replay(spark, table_path(data_dir, "model_outputs")), out).awaitTermination()
+    monitors.track_daily_under_triage(_replayed(spark, data_dir, "model_outputs"), out).awaitTermination()
     return monitors.daily_under_triage_table(spark, out).read()
 
 
 def stream_best_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best trial so far of every search."""
     out = work_folder(spark, "best-trials")
-    monitors.track_best_trials(replay(spark, table_path(data_dir, "search_trials")), out).awaitTermination()
+    monitors.track_best_trials(_replayed(spark, data_dir, "search_trials"), out).awaitTermination()
     return monitors.best_trials_table(spark, out).read()

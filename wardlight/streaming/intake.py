@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlight.operators.cleaning import clean_visits
-from wardlight.operators.requests import RequestScorer
+from wardlight.operators.requests import RequestScorer, distinct_forms
 from wardlight.session import materialize
 from wardlight.sources import visit_files
 from wardlight.sources.batch_tables import AppendTable
@@ -19,7 +19,7 @@ def score_forms(forms: DataFrame, scorer: RequestScorer, out: str, interval: str
 
     A copy of a form may come at any later time, so the ids seen are kept without a watermark.
     """
-    results = scorer.score(forms, ["request_id", "submitted_at"]).dropDuplicates(["request_id"])
+    results = scorer.score(distinct_forms(forms), ["request_id", "submitted_at"])
     return start(results.writeStream.format("parquet").option("path", f"{out}/scores"), out, interval)
 
 

@@ -9,19 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from wardlight.schema import CELLS
 from wardlight.session import work_folder
 from wardlight.sources import deliveries, storage
 from wardlight.sources.batch_tables import KeyedTable
 
 REPLAY_BATCHES = 3
 
+# The columns that the streams read; arriving files may have more.
 REQUEST_SCHEMA = """request_id bigint, site_id bigint, submitted_at timestamp, model_name string,
     ed_group string, sex string, age int, patients_per_hour int, arrival_mode string, injury string,
     chief_complain string, mental string, pain string, nrs_pain int, sbp int, dbp int, hr int, rr int,
     bt double, saturation int, diagnosis string"""
-RECORD_SCHEMA = f"""record_id bigint, visit_id bigint, site_id bigint, arrived_at timestamp,
-    updated_at timestamp, {", ".join(f"{cell} string" for cell in CELLS)}"""
+FILE_SCHEMA = "file_id bigint, file_name string, content binary"
+RECORD_SCHEMA = "record_id bigint, visit_id bigint, updated_at timestamp, ktas_expert string"
 OUTPUT_SCHEMA = """record_id bigint, model_name string, scored_at timestamp, true_level int,
     probs array<double>, raw_label int"""
 TRIAL_SCHEMA = """trial_id bigint, search_id bigint, trial_no int, model_name string, started_at timestamp,
@@ -77,9 +77,9 @@ def watch_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.whole_files(reader.option("recursiveFileLookup", True).load(storage.require(spark, folder)))
 
 
-def _in_files(spark: SparkSession, path: str, least_files: int) -> tuple[str, DataFrame]:
+def _in_files(spark: SparkSession, path: str, least_files: int, schema: str | None = None) -> tuple[str, DataFrame]:
     """A Parquet table that has at least so many files: the one at ``path``, or else a copy in row order."""
-    table = spark.read.parquet(storage.require(spark, path))
+    table = spark.read.load(storage.require(spark, path), "parquet", schema)
     if len(table.inputFiles()) >= least_files:
         return path, table
     copy = work_folder(spark, "replay")
@@ -87,10 +87,10 @@ def _in_files(spark: SparkSession, path: str, least_files: int) -> tuple[str, Da
     return copy, spark.read.schema(table.schema).parquet(copy)
 
 
-def replay(spark: SparkSession, path: str, schema: str | None = None, batches: int = REPLAY_BATCHES) -> DataFrame:
+def replay(spark: SparkSession, path: str, schema: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """A stored table as a stream of several batches, for backfilling a streaming job from history."""
-    folder, table = _in_files(spark, path, batches)
-    return watch_tables(spark, folder, schema or table.schema, math.ceil(len(table.inputFiles()) / batches))
+    folder, table = _in_files(spark, path, batches, schema)
+    return watch_tables(spark, folder, schema, math.ceil(len(table.inputFiles()) / batches))
 
 
 def replay_batches(spark: SparkSession, path: str, batches: int = REPLAY_BATCHES) -> list[DataFrame]:
