@@ -60,7 +60,8 @@ def test_folds_are_even_within_levels_and_overall(spark, any_dir):
 
 def test_levels_with_fewer_rows_than_folds(spark):
     rows = matrix_of(spark, np.zeros((5, 1)), [1, 2, 2, 5, 5])
-    assert sorted(row[0] for row in rows.selectExpr(splitting.fold_of(rows, level_counts(rows))).collect()) == [*range(5)]
+    folds = rows.selectExpr(splitting.fold_of(rows, level_counts(rows))).collect()
+    assert sorted(row[0] for row in folds) == [*range(5)]
 
 
 @pytest.mark.parametrize("sizes", [SearchSizes(), SearchSizes(rows_per_tile=60), SMALL_CELLS, THREE_LAYERS])

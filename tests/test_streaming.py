@@ -7,7 +7,7 @@ import pytest
 
 from tests.support import assert_same_rows, duckdb_over
 from wardlight.plans import streams_sql
-from wardlight.plans.serving import saved_scorer
+from wardlight.plans.inputs import saved_scorer
 from wardlight.sources import visit_files
 from wardlight.sources.code_book import read_code_book
 from wardlight.sources.tables import read_table, table_path
@@ -19,7 +19,8 @@ def interrupted(spark, awkward_dir, tmp_path, out):
     """Feed a table to a stream in two deliveries, later rows first, with a crash in between."""
 
     def run(table_name, start):
-        rows, schema = pq.read_table(table_path(awkward_dir, table_name)), read_table(spark, awkward_dir, table_name).schema
+        rows = pq.read_table(table_path(awkward_dir, table_name))
+        schema = read_table(spark, awkward_dir, table_name).schema
         inbox = tmp_path / "inbox"
         inbox.mkdir()
         pq.write_table(rows[len(rows) // 2 :], inbox / "first.parquet")
@@ -41,7 +42,12 @@ def interrupted(spark, awkward_dir, tmp_path, out):
     [
         ("ed_visits", monitors.track_class_weights, monitors.class_weights_table, streams_sql.CURRENT_CLASS_WEIGHTS),
         ("model_outputs", monitors.track_model_metrics, monitors.model_metrics_table, streams_sql.RUNNING_METRICS),
-        ("model_outputs", monitors.track_daily_under_triage, monitors.daily_under_triage_table, streams_sql.DAILY_UNDER_TRIAGE),
+        (
+            "model_outputs",
+            monitors.track_daily_under_triage,
+            monitors.daily_under_triage_table,
+            streams_sql.DAILY_UNDER_TRIAGE,
+        ),
         ("search_trials", monitors.track_best_trials, monitors.best_trials_table, streams_sql.RUNNING_BEST_TRIALS),
     ],
     ids=["class weights", "model metrics", "daily under-triage", "best trials"],

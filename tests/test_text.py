@@ -118,7 +118,9 @@ def varint(number):
 def message(*fields):
     """A protocol buffer message from pairs of field number and integer or bytes."""
     return b"".join(
-        varint(tag << 3) + varint(value) if isinstance(value, int) else varint(tag << 3 | 2) + varint(len(value)) + value
+        varint(tag << 3) + varint(value)
+        if isinstance(value, int)
+        else varint(tag << 3 | 2) + varint(len(value)) + value
         for tag, value in fields
     )
 

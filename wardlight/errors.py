@@ -13,6 +13,10 @@ class MissingColumns(WardlightError):
     """A table lacks a column that the job cannot do without."""
 
 
+class BadSettings(WardlightError):
+    """A settings file cannot be understood."""
+
+
 class NoUsableRows(WardlightError):
     """Nothing is left to work on after filtering."""
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import Any
@@ -10,12 +10,13 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlight.errors import BadSettings
 from wardlight.operators import synonyms, weights
 from wardlight.operators.cleaning import clean_visits
-from wardlight.operators.embedding import TextEncoder
+from wardlight.operators.embedding import HashingEncoder, TextEncoder
 from wardlight.operators.file_checks import line_levels
 from wardlight.operators.ordering import numbered
-from wardlight.operators.oversampling import NO_TARGETS, Targets, oversample
+from wardlight.operators.oversampling import NO_TARGETS, Balanced, Targets, oversample
 from wardlight.operators.preprocessing import Preprocessing
 from wardlight.operators.splitting import Split, stratified_split
 from wardlight.session import in_parallel, materialize
@@ -26,6 +27,36 @@ from wardlight.sources.tables import read_input, require_columns, write_csv, wri
 MATRIX_COLUMNS = ("row_id", "level", "features")
 
 
+@dataclass(frozen=True)
+class Recipe:
+    """The choices that a preparation leaves open; ``without`` names features to leave out."""
+
+    encoder: TextEncoder = HashingEncoder()
+    one_hot_texts: bool = False
+    without: Sequence[str] = ()
+    targets: Targets = Targets()
+    reach: float = 1.0
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Recipe:
+        """Read a JSON file that sets any of the fields, the encoder and the targets by their own fields."""
+        try:
+            chosen = storage.read_json(spark, path)
+            if "encoder" in chosen:
+                chosen["encoder"] = TextEncoder.from_settings(chosen["encoder"])
+            if "targets" in chosen:
+                chosen["targets"] = Targets.from_settings(chosen["targets"])
+            return cls(**chosen)
+        except (KeyError, TypeError, ValueError) as error:
+            raise BadSettings(f"{path} is not a recipe: {error}") from error
+
+    def fit(self, cleaned: DataFrame) -> Preprocessing:
+        return Preprocessing.fit(cleaned, self.encoder, self.one_hot_texts).without(self.without)
+
+    def balance(self, matrix: DataFrame, counts: weights.Counts | None = None) -> Balanced:
+        return oversample(matrix, counts, self.targets, self.reach)
+
+
 @dataclass(frozen=True)
 class Prepared:
     """A ``matrix`` and what may have been saved with it: class counts, preprocessing and a test matrix."""
@@ -80,17 +111,17 @@ class Prepared:
         return Split(both, weights.level_counts(rows), weights.level_counts(self.test_matrix))
 
 
-def assemble_matrix(visits: DataFrame, code_book: CodeBook, out: str, encoder: TextEncoder | None = None) -> Prepared:
+def assemble_matrix(visits: DataFrame, code_book: CodeBook, out: str, recipe: Recipe = Recipe()) -> Prepared:
     """Fit the preprocessing on all labelled visits and publish it with their unbalanced matrix."""
     cleaned = materialize(clean_visits(visits, code_book))
-    preprocessing = Preprocessing.fit(cleaned, encoder)
+    preprocessing = recipe.fit(cleaned)
     matrix = preprocessing.transform(preprocessing.flag(cleaned)).selectExpr("record_id AS row_id", "level", "features")
     return Prepared(matrix, preprocessing=preprocessing).publish(out)
 
 
-def balance_matrix(matrix: DataFrame, out: str, targets: Targets = Targets(), reach: float = 1.0) -> Prepared:
+def balance_matrix(matrix: DataFrame, out: str, recipe: Recipe = Recipe()) -> Prepared:
     """Publish a matrix with its rare levels oversampled, and the class counts after that."""
-    balanced = oversample(matrix.select(*MATRIX_COLUMNS), targets=targets, reach=reach)
+    balanced = recipe.balance(matrix.select(*MATRIX_COLUMNS))
     return Prepared(balanced.matrix, balanced.counts).publish(out)
 
 
@@ -103,13 +134,7 @@ def identified_lines(files: DataFrame) -> DataFrame:
 
 
 def prepare_files(
-    files: DataFrame,
-    code_book: CodeBook,
-    thesaurus: DataFrame,
-    out: str,
-    encoder: TextEncoder | None = None,
-    targets: Targets = Targets(),
-    reach: float = 1.0,
+    files: DataFrame, code_book: CodeBook, thesaurus: DataFrame, out: str, recipe: Recipe = Recipe()
 ) -> Prepared:
     """Clean, flag, augment, encode and balance the visits of delivered files as one data set.
 
@@ -125,35 +150,28 @@ def prepare_files(
                 lambda: visit_files.rejected_files(files).write.parquet(f"{version}/rejected_files"),
             ],
         )
-        preprocessing = Preprocessing.fit(cleaned, encoder)
+        preprocessing = recipe.fit(cleaned)
         # Flags come first: a synonym for "chest" must not hide a cardiac risk.
         varied = synonyms.augment(preprocessing.flag(cleaned), replacements)
         encoded = preprocessing.transform(varied.withColumn("complaint_clean", F.col("augmented")))
         matrix = materialize(encoded.selectExpr("record_id AS row_id", "level", "file_id", "features"))
-        balanced = oversample(matrix, targets=targets, reach=reach)
+        balanced = recipe.balance(matrix)
         return Prepared(balanced.matrix, balanced.counts, preprocessing).save(version)
 
 
-def prepare_without_leakage(
-    visits: DataFrame,
-    code_book: CodeBook,
-    out: str,
-    encoder: TextEncoder | None = None,
-    targets: Targets = Targets(),
-    reach: float = 1.0,
-) -> Prepared:
+def prepare_without_leakage(visits: DataFrame, code_book: CodeBook, out: str, recipe: Recipe = Recipe()) -> Prepared:
     """Split first, then fit and oversample on the training side alone, so held-out scores are honest.
 
     Publishes the training ``matrix`` with its ``class_counts`` and ``preprocessing``, and ``test_matrix``.
     """
     split = stratified_split(materialize(clean_visits(visits, code_book)), "record_id")
-    preprocessing = Preprocessing.fit(split.train, encoder)
+    preprocessing = recipe.fit(split.train)
 
     def encoded(side: DataFrame) -> DataFrame:
         vectors = preprocessing.transform(preprocessing.flag(side))
         return vectors.selectExpr("record_id AS row_id", "record_id", "level", "features")
 
-    balanced = oversample(materialize(encoded(split.train)), split.train_counts, targets, reach)
+    balanced = recipe.balance(materialize(encoded(split.train)), split.train_counts)
     held_out = oversample(encoded(split.test), split.test_counts, NO_TARGETS)
     return Prepared(balanced.matrix, balanced.counts, preprocessing, held_out.matrix).publish(out)
 

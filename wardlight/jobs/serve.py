@@ -7,11 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from wardlight.functions import levels
+from wardlight.jobs.prepare import Recipe
 from wardlight.models.logistic import Logistic
 from wardlight.models.store import Bundle
 from wardlight.operators import metrics, requests
 from wardlight.operators.cleaning import clean_visits, cleaned_texts
-from wardlight.operators.embedding import TextEncoder
 from wardlight.operators.preprocessing import Preprocessing
 from wardlight.operators.splitting import stratified_split
 from wardlight.operators.weights import Counts, level_counts
@@ -28,11 +28,11 @@ def _fit_on(cleaned: DataFrame, counts: Counts, preprocessing: Preprocessing) ->
     return Bundle(Logistic.fit_ridge(materialize(matrix), counts), preprocessing)
 
 
-def fit_bundle(visits: DataFrame, code_book: CodeBook, encoder: TextEncoder | None = None) -> Bundle:
+def fit_bundle(visits: DataFrame, code_book: CodeBook, recipe: Recipe = Recipe()) -> Bundle:
     """Fit a preprocessing and a classifier on all labelled visit records."""
     cleaned = materialize(clean_visits(visits, code_book))
     counts, preprocessing = in_parallel(
-        visits.sparkSession, [lambda: level_counts(cleaned), lambda: Preprocessing.fit(cleaned, encoder)]
+        visits.sparkSession, [lambda: level_counts(cleaned), lambda: recipe.fit(cleaned)]
     )
     return _fit_on(cleaned, counts, preprocessing)
 

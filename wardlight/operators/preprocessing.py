@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field, replace
+from itertools import starmap
 from typing import NamedTuple
 
 from pyspark.ml.feature import VectorAssembler
@@ -18,7 +19,7 @@ from wardlight.operators.categories import fit_one_hot
 from wardlight.operators.cleaning import with_training_flags
 from wardlight.operators.embedding import HashingEncoder, TextEncoder
 from wardlight.operators.scaling import fit_visit_scaling, standardized
-from wardlight.schema import CLEAN_TEXTS, CODED_CELLS
+from wardlight.schema import CLEAN_TEXTS, FLAGS, NEVER_FEATURES
 from wardlight.session import in_parallel
 from wardlight.sources import storage
 from wardlight.sources.tables import collect_bounded, local_table
@@ -39,6 +40,32 @@ class Slot(NamedTuple):
     spread: float | None = None
 
 
+def feature_blocks(visits: DataFrame) -> dict[str, str]:
+    """The block that each feature of cleaned visits feeds, told by its type, so a site may add columns."""
+    blocks = {}
+    for column in visits.drop(*NEVER_FEATURES).schema:
+        if column.name in CLEAN_TEXTS:
+            blocks[column.name] = "embedding"
+        elif isinstance(column.dataType, NumericType):
+            blocks[column.name] = "numeric"
+        elif isinstance(column.dataType, StringType):
+            blocks[column.name] = "categorical"
+    return blocks
+
+
+def column_profile(visits: DataFrame) -> DataFrame:
+    """Per column of cleaned visits its type, the block it would feed if any, and how often it is empty."""
+    blocks = feature_blocks(visits)
+
+    def described(column: str, data_type: str) -> str:
+        value = f"nullif({column}, '')" if data_type == "string" else column
+        return f"""struct({literal(column)} AS column_name, {literal(data_type)} AS data_type,
+            STRING({literal(blocks.get(column))}) AS block, count(*) AS records, count_if({value} IS NULL) AS empty)"""
+
+    columns = ", ".join(starmap(described, visits.dtypes))
+    return visits.selectExpr(f"array({columns}) AS columns").selectExpr("inline(columns)")
+
+
 @dataclass(frozen=True)
 class Preprocessing:
     """Structured ``slots``, followed by the ``encoder``'s vector of each cleaned text.
@@ -52,18 +79,25 @@ class Preprocessing:
 
     @classmethod
     def fit(
-        cls, visits: DataFrame, encoder: TextEncoder | None = None, categorical: Sequence[str] = CODED_CELLS
+        cls, visits: DataFrame, encoder: TextEncoder = HashingEncoder(), one_hot_texts: bool = False
     ) -> Preprocessing:
-        """Learn from cleaned visits, which are scanned three times and so are best materialized."""
+        """Learn from the ``feature_blocks`` of cleaned visits, which are scanned three times.
+
+        With ``one_hot_texts`` every distinct text also gets a slot, which suits only a small vocabulary.
+        """
+        routed = feature_blocks(visits)
+        labelled = ("categorical", "embedding") if one_hot_texts else ("categorical",)
+        numbers = [column for column, block in routed.items() if block == "numeric" and column not in FLAGS]
+        labels = [column for column, block in routed.items() if block in labelled]
         scalings, blocks = in_parallel(
-            visits.sparkSession, [lambda: fit_visit_scaling(visits), lambda: fit_one_hot(visits, categorical)]
+            visits.sparkSession, [lambda: fit_visit_scaling(visits, numbers), lambda: fit_one_hot(visits, labels)]
         )
         if not scalings:
             raise NoUsableRows("there is no labelled visit to fit the preprocessing on")
         numeric = [Slot("numeric", name, None, s.fill_value, s.center, s.spread) for name, s in scalings.items()]
         one_hot = [Slot("categorical", block.column, label) for block in blocks for label in block.categories]
         label_fills = {block.column: block.fill for block in blocks}
-        return cls((*numeric, *one_hot), label_fills, encoder or HashingEncoder())
+        return cls((*numeric, *one_hot), label_fills, encoder)
 
     @classmethod
     def from_slot_table(cls, saved_slots: DataFrame) -> Preprocessing:
@@ -120,9 +154,9 @@ class Preprocessing:
             source, source_type = slot.source_column, types.get(slot.source_column)
             if slot.block == "numeric" and isinstance(source_type, NumericType):
                 return standardized(source, slot.fill_value, slot.center, slot.spread)
-            if slot.block == "categorical" and isinstance(source_type, StringType):
+            if slot.block == "categorical" and isinstance(source_type, StringType) and slot.category is not None:
                 label = f"coalesce({source}, {literal(self.label_fills.get(source))})"
-                return f"IF({label} = {literal(slot.category)}, 1D, 0D)"
+                return f"DOUBLE({label} <=> {literal(slot.category)})"
             return "0D"
 
         return F.expr(f"array({', '.join(map(value, self.slots))})")

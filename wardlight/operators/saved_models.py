@@ -80,7 +80,7 @@ class Selection:
     """The ``models`` that can read a matrix, and the name and reason of each one ``skipped``."""
 
     models: list[SavedModel]
-    skipped: list[tuple[str, str]]
+    skipped: dict[str, str]
 
 
 def select_models(saved_models: DataFrame, feature_width: int) -> Selection:
@@ -88,15 +88,15 @@ def select_models(saved_models: DataFrame, feature_width: int) -> Selection:
     resolved = materialize(resolve(saved_models))
     if not fits_broadcast(resolved):
         raise TooLarge("the newest saved models are too large to apply together; select some by name")
-    models, skipped = [], []
+    models, skipped = [], {}
     for row in sorted(resolved.collect(), key=lambda row: row.model_name):
         if not row.usable:
-            skipped.append((row.model_name, "no saved version holds a usable model"))
+            skipped[row.model_name] = "no saved version holds a usable model"
         elif row.width > feature_width:
-            skipped.append((row.model_name, f"expects {row.width} features, but there are {feature_width}"))
+            skipped[row.model_name] = f"expects {row.width} features, but there are {feature_width}"
         else:
             models.append(SavedModel(row.model_name, row.artifact_id, np.array(row.weights), np.array(row.bias)))
-    for name, reason in skipped:
+    for name, reason in skipped.items():
         log.warning("skipping model %s: %s", name, reason)
     return Selection(models, skipped)
 

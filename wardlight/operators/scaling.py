@@ -8,8 +8,10 @@ from itertools import starmap
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from wardlight.functions.flags import TRAINING_RULES
+from wardlight.functions.numbers import finite
 from wardlight.functions.sql import literal
 from wardlight.operators.cleaning import with_training_flags
 from wardlight.operators.quantiles import Summary, long_form, summaries
@@ -31,11 +33,11 @@ class Scaling(NamedTuple):
 
 def standardized(value: str, fill_value: float | None, center: float | None, spread: float | None) -> str:
     """SQL for a filled, centred and scaled value, 0 if it cannot be computed. A constant is only centred."""
-
-    def scaled(number: str) -> str:
-        return f"nanvl(({number} - {literal(center)}) / {literal(1.0 if spread == 0 else spread)}, NULL)"
-
-    return f"coalesce({scaled(f'CAST({value} AS DOUBLE)')}, coalesce({scaled(literal(fill_value))}, 0D))"
+    if center is None or spread is None or not math.isfinite(center) or not math.isfinite(spread):
+        return "0D"
+    fill_value = center if fill_value is None or math.isnan(fill_value) else fill_value
+    filled = f"nanvl(coalesce(DOUBLE({value}), {literal(fill_value)}), {literal(fill_value)})"
+    return f"(({filled} - {literal(center)}) / {literal(spread or 1.0)})"
 
 
 def _unit(summary: Summary) -> float:
@@ -72,6 +74,7 @@ def fit_scaling(rows: DataFrame, columns: Sequence[str]) -> dict[str, Scaling]:
 
 def fit_visit_scaling(visits: DataFrame, columns: Sequence[str] = MEASUREMENTS) -> dict[str, Scaling]:
     """Fit the measurements of cleaned visits and, in the same two scans, the flags derived from them."""
+    visits = visits.withColumns({column: F.expr(finite(f"DOUBLE({column})")) for column in columns})
     found = summaries(long_form(visits, columns))
     flagged = with_training_flags(visits, {column: summary.median for column, summary in found.items()})
     grade_counts = [

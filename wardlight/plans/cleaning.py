@@ -8,6 +8,7 @@ from wardlight.functions.sql import literal
 from wardlight.jobs import ingest
 from wardlight.operators import cleaning, profiles
 from wardlight.operators.quantiles import medians_of
+from wardlight.plans.inputs import cleaned_records, visit_records
 from wardlight.schema import FLAGS, FORM_TEXTS, KEY_VITALS
 from wardlight.session import work_folder
 from wardlight.sources.code_book import read_code_book
@@ -15,15 +16,6 @@ from wardlight.sources.tables import read_table, table_path
 from wardlight.streaming.runner import replay_batches
 
 
-def visit_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "ed_visits", spread=True)
-
-
-def cleaned_records(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
-    """The cleaned, labelled records, computed on the fly so that a query reads only the cells it uses."""
-    return cleaning.clean_visits(visit_records(spark, data_dir), read_code_book(spark, data_dir), ["record_id", *keep])
-
-
 def parse_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's measurements as numbers; decimal commas and padding are read, and junk becomes null."""
     return visit_records(spark, data_dir).selectExpr("record_id", *cleaning.parsed())

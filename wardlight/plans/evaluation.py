@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlight.jobs import evaluate
+from wardlight.jobs import diagnose, evaluate, train
 from wardlight.operators import metrics, predictions, under_triage
+from wardlight.operators.splitting import stratified_split
 from wardlight.plans.cleaning import clinical_flags
+from wardlight.plans.inputs import new_store
 from wardlight.schema import LEVELS
 from wardlight.session import work_folder
 from wardlight.sources.code_book import read_code_book
@@ -123,4 +125,11 @@ def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def diagnose_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each saved model puts the patients of each level once duplicated feature slots are dropped."""
     models, matrix = read_table(spark, data_dir, "saved_models"), read_table(spark, data_dir, "feature_rows")
-    return evaluate.diagnose_linear_models(models, matrix, work_folder(spark, "diagnosis"))
+    return diagnose.diagnose_linear_models(models, matrix, work_folder(spark, "diagnosis"))
+
+
+def diagnose_boosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where freshly trained boosted trees, reloaded from the store, put the held-out patients of each level."""
+    split, store = stratified_split(read_table(spark, data_dir, "feature_rows")), new_store(spark)
+    train.boost_until_stalled(split, train.MID_RANGE_SETTINGS, store)
+    return diagnose.diagnose_stored_models(store, split.test, work_folder(spark, "diagnosis"))

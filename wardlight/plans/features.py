@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.sql import literals
 from wardlight.functions.vectors import as_array
-from wardlight.jobs import evaluate, prepare
+from wardlight.jobs import diagnose, prepare
 from wardlight.models.kernel import KernelMap
-from wardlight.operators import categories, cleaning, duplicate_slots, scaling, synonyms
+from wardlight.operators import categories, cleaning, duplicate_slots, requests, scaling, synonyms
 from wardlight.operators.embedding import ContextEncoder, HashingEncoder, SentenceEncoder, TextEncoder, embed_texts
-from wardlight.plans.cleaning import cleaned_records, visit_records
+from wardlight.operators.preprocessing import column_profile
+from wardlight.plans.inputs import cleaned_records, visit_records
 from wardlight.schema import CLEAN_TEXTS, CODED_CELLS, MEASUREMENTS
 from wardlight.session import materialize, work_folder
 from wardlight.sources.code_book import read_code_book
@@ -29,6 +30,11 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return visit_records(spark, data_dir).selectExpr("record_id", *cleaning.cleaned_texts())
 
 
+def profile_feature_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each column of the flagged visits with its type, its gaps and the block that a fit would send it to."""
+    return column_profile(cleaning.with_training_flags(cleaned_records(spark, data_dir)))
+
+
 def fit_numeric_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved fill value, centre and spread of every numeric feature; ``scaling_from_table`` reloads them."""
     fitted = scaling.fit_visit_scaling(cleaned_records(spark, data_dir))
@@ -47,6 +53,14 @@ def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(vocabulary, work_folder(spark, "vocabulary"))
 
 
+def one_hot_request_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hot slot of each form's two cleaned texts among those seen in training, null for a new text."""
+    vocabulary = materialize(categories.fit_vocabulary(cleaned_records(spark, data_dir), list(CLEAN_TEXTS)))
+    forms = requests.distinct_forms(read_table(spark, data_dir, "triage_requests", spread=True))
+    texts = forms.selectExpr("request_id", *cleaning.cleaned_texts())
+    return categories.apply_vocabulary(texts, vocabulary, list(CLEAN_TEXTS))
+
+
 def synonym_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each word of the low-urgency complaints could be replaced by, for checking the thesaurus."""
     replacements = synonyms.synonym_table(read_table(spark, data_dir, "thesaurus"))
@@ -115,4 +129,4 @@ def approx_kernel_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_feature_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which column feeds which slots of each saved preprocessing, catching text sent to the numeric block."""
-    return evaluate.audit_routing(spark, table_path(data_dir, "saved_slots"))
+    return diagnose.audit_routing(spark, table_path(data_dir, "saved_slots"))

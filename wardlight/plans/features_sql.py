@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from wardlight.plans.cleaning_sql import CLEANED, FLAGGED, each
+from wardlight.plans.serving_sql import FORMS
 from wardlight.schema import CLEAN_TEXTS, CODED_CELLS, FLAGS, MEASUREMENTS
 
 _NUMERIC_FEATURES = MEASUREMENTS + FLAGS
@@ -27,6 +28,12 @@ SELECT column_name, category, row_number() OVER (PARTITION BY column_name ORDER
 FROM {CLEANED} UNPIVOT (category FOR column_name IN ({each([*CODED_CELLS, *CLEAN_TEXTS], "@")}))
 GROUP BY column_name, category"""
 
+REQUEST_TEXT_SLOTS = f"""
+WITH vocabulary AS ({VOCABULARY})
+SELECT request_id, {each(CLEAN_TEXTS, "@")},
+       {each(CLEAN_TEXTS, "(SELECT category_no FROM vocabulary WHERE column_name = '@' AND category = @) AS @_no")}
+FROM {FORMS}"""
+
 SYNONYM_CANDIDATES = f"""
 WITH tokens AS (
     SELECT token, count(*) AS occurrences

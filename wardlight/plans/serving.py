@@ -7,29 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlight.functions.flags import FORM_RULES
 from wardlight.functions.vectors import width_of
 from wardlight.jobs import serve
-from wardlight.models.store import ModelStore
 from wardlight.operators import categories, requests, saved_models
 from wardlight.operators.imputation import fill_with_typical
 from wardlight.operators.preprocessing import Preprocessing
-from wardlight.plans.cleaning import cleaned_records, visit_records
+from wardlight.plans.inputs import cleaned_records, reloaded_bundle, saved_scorer, visit_records
 from wardlight.schema import FORM_LABELS, FORM_NUMBERS
 from wardlight.session import materialize, work_folder
 from wardlight.sources import storage
 from wardlight.sources.code_book import read_code_book
 from wardlight.sources.tables import read_table
 
-BUNDLE_NAME = "triage"
-
 
 def _forms(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.distinct_forms(read_table(spark, data_dir, "triage_requests", spread=True))
 
 
-def saved_scorer(spark: SparkSession, data_dir: str) -> requests.RequestScorer:
-    tables = (read_table(spark, data_dir, name) for name in ("saved_slots", "saved_models", "code_labels"))
-    return requests.RequestScorer.load(*tables)
-
-
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each form keeps to the form's choices and ranges, naming every field at fault."""
     checked = requests.validated(_forms(spark, data_dir), read_code_book(spark, data_dir))
@@ -90,10 +82,8 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_and_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid forms scored by a bundle that was trained on the visit records, saved and reloaded."""
-    code_book, store = read_code_book(spark, data_dir), ModelStore(spark, work_folder(spark, "models"))
-    store.save(BUNDLE_NAME, serve.fit_bundle(visit_records(spark, data_dir), code_book))
     forms = read_table(spark, data_dir, "triage_requests", spread=True)
-    scored = serve.score_with_bundle(forms, store.load(BUNDLE_NAME), code_book)
+    scored = serve.score_with_bundle(forms, reloaded_bundle(spark, data_dir), read_code_book(spark, data_dir))
     return serve.publish_scores(scored, work_folder(spark, "scores"))
 
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlight.plans.serving import saved_scorer
+from wardlight.jobs.serve import score_with_bundle
+from wardlight.plans.inputs import reloaded_bundle, saved_scorer
 from wardlight.session import work_folder
 from wardlight.sources.code_book import read_code_book
 from wardlight.sources.tables import table_path
@@ -30,6 +31,14 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/scores")
 
 
+def stream_score_with_trained_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid forms scored once each as they arrive, by a bundle trained on the visit records."""
+    forms, out = _replayed(spark, data_dir, "triage_requests"), work_folder(spark, "scoring")
+    scored = score_with_bundle(forms, reloaded_bundle(spark, data_dir), read_code_book(spark, data_dir))
+    intake.append_scores(scored, out).awaitTermination()
+    return spark.read.parquet(f"{out}/scores")
+
+
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned, labelled visits of all files, taken in as they are delivered."""
     files, out = _replayed(spark, data_dir, "visit_files"), work_folder(spark, "intake")

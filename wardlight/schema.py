@@ -57,6 +57,21 @@ KEY_VITALS = ("sbp", "saturation", "hr", "rr")
 # Features that are known only after the visit, and so never at triage time.
 OUTCOME_CELLS = ("disposition", "stay_min", "ktas_duration_min")
 
+# Identifiers, raw texts, and the levels and audit codes that give the label away.
+NEVER_FEATURES = (
+    "record_id",
+    "visit_id",
+    "site_id",
+    "file_id",
+    "chief_complain",
+    "diagnosis",
+    "level",
+    "ktas_expert",
+    "ktas_rn",
+    "error_group",
+    "mistriage",
+)
+
 # Each cleaned text and the cell it comes from.
 CLEAN_TEXTS = {"complaint_clean": "chief_complain", "diagnosis_clean": "diagnosis"}
 

@@ -19,7 +19,11 @@ def score_forms(forms: DataFrame, scorer: RequestScorer, out: str, interval: str
 
     A copy of a form may come at any later time, so the ids seen are kept without a watermark.
     """
-    results = scorer.score(distinct_forms(forms), ["request_id", "submitted_at"])
+    return append_scores(scorer.score(distinct_forms(forms), ["request_id", "submitted_at"]), out, interval)
+
+
+def append_scores(results: DataFrame, out: str, interval: str | None = None) -> StreamingQuery:
+    """Append a stream of scored forms to the Parquet table ``scores``."""
     return start(results.writeStream.format("parquet").option("path", f"{out}/scores"), out, interval)
 
 
