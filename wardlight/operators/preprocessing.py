@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field, replace
-from itertools import starmap
+from itertools import groupby, starmap
 from typing import NamedTuple
 
 from pyspark.ml.feature import VectorAssembler
@@ -150,16 +150,23 @@ class Preprocessing:
         """The structured slots of flagged rows as an array; a slot that cannot be computed is 0."""
         types = {column.name: column.dataType for column in rows.schema}
 
-        def value(slot: Slot) -> str:
-            source, source_type = slot.source_column, types.get(slot.source_column)
-            if slot.block == "numeric" and isinstance(source_type, NumericType):
-                return standardized(source, slot.fill_value, slot.center, slot.spread)
-            if slot.block == "categorical" and isinstance(source_type, StringType) and slot.category is not None:
-                label = f"coalesce({source}, {literal(self.label_fills.get(source))})"
-                return f"DOUBLE({label} <=> {literal(slot.category)})"
+        def number(slot: Slot) -> str:
+            if slot.block == "numeric" and isinstance(types.get(slot.source_column), NumericType):
+                return standardized(slot.source_column, slot.fill_value, slot.center, slot.spread)
             return "0D"
 
-        return F.expr(f"array({', '.join(map(value, self.slots))})")
+        def one_hot_source(slot: Slot) -> str | None:
+            is_one_hot = slot.block == "categorical" and isinstance(types.get(slot.source_column), StringType)
+            return slot.source_column if is_one_hot else None
+
+        def run(source: str | None, slots: Iterable[Slot]) -> str:
+            if source is None:
+                return f"array({', '.join(map(number, slots))})"
+            label = f"coalesce({source}, {literal(self.label_fills.get(source))})"
+            categories = literals(slot.category for slot in slots)
+            return f"transform(array({categories}), known -> IF({label} = known, 1D, 0D))"
+
+        return F.expr(f"concat({', '.join(starmap(run, groupby(self.slots, one_hot_source)))})")
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the array ``structured`` and the whole ML vector ``features`` to flagged rows."""

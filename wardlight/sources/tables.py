@@ -32,7 +32,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     if spread:
         cores, size = spark.sparkContext.defaultParallelism, storage.size_in_bytes(spark, path)
         tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
-        if tasks > 1 and size < cores * _SPREAD_BELOW_BYTES_PER_CORE:
+        if size < cores * _SPREAD_BELOW_BYTES_PER_CORE and tasks > len(table.inputFiles()):
             return table.repartition(tasks, table.columns[0])
     return table
 
