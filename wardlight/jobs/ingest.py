@@ -6,16 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.operators.cleaning import clean_visits
 from wardlight.operators.ordering import latest
-from wardlight.schema import CELLS
+from wardlight.schema import CELLS, RECORD_PRECEDENCE
 from wardlight.session import in_parallel
 from wardlight.sources import storage, visit_files
 from wardlight.sources.batch_tables import KeyedTable
 from wardlight.sources.code_book import CodeBook
 from wardlight.sources.tables import require_rows, write_table
 
-# A visit's current record is the one edited last, then the one loaded last.
-RECORD_PRECEDENCE = ("updated_at", "record_id")
-
 
 def ingest_files(files: DataFrame, out: str) -> DataFrame:
     """Publish the raw cells of delivered files as ``visits``, and the ``rejected_files`` with their faults."""

@@ -1,6 +1,6 @@
 """Streams that keep a small table of running results current.
 
-Each is the batch aggregation itself, run in update mode: Spark keeps one row of state per key, combines
+Most are the batch aggregation itself, run in update mode: Spark keeps one row of state per key, combines
 on the map side, and hands over only the keys that changed. No watermark is set, because a row counts
 however late it is.
 """
@@ -14,8 +14,10 @@ from pyspark.sql.streaming import StreamingQuery
 from wardlight.functions import levels
 from wardlight.operators import metrics, search_logs, weights
 from wardlight.operators.cleaning import LEVEL
+from wardlight.operators.ordering import latest
 from wardlight.operators.predictions import judged
-from wardlight.session import materialize
+from wardlight.schema import RECORD_PRECEDENCE
+from wardlight.session import in_parallel, materialize
 from wardlight.sources.batch_tables import KeyedTable
 from wardlight.streaming.runner import each_batch, keep_current
 
@@ -70,25 +72,34 @@ def track_best_trials(trials: DataFrame, out: str, interval: str | None = None)
 def track_class_weights(records: DataFrame, out: str, interval: str | None = None) -> StreamingQuery:
     """Keep the visits per level, by each visit's current record, and their weights in ``class_weights_table``.
 
-    A batch moves the stored counts by its changed visits: one up at the new level, one down at the level
-    stored before the batch. Both are read as of that earlier point, so a repeated batch changes nothing.
+    Visits are too many for stream state, so their levels are kept in a table. A batch moves the stored
+    counts by its visits: one up at the current level, one down at the level stored before the batch.
+    Levels and counts are read as of that earlier point, so a repeated batch changes nothing.
     """
     spark = records.sparkSession
-    visit_levels, counts = KeyedTable(spark, f"{out}/visit_levels", ["visit_id"]), class_weights_table(spark, out)
+    visit_levels = KeyedTable(spark, f"{out}/visit_levels", ["visit_id"], RECORD_PRECEDENCE)
+    counts = class_weights_table(spark, out)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        changed = materialize(batch)
-        moves = changed.selectExpr("level", "1L AS n")
+        arrived = materialize(latest(batch, ["visit_id"], RECORD_PRECEDENCE))
+        moves = arrived.selectExpr("level", "1L AS n")
         if counts.has_batches(before=batch_id):
-            replaced = visit_levels.read(before=batch_id, among=changed).selectExpr("level", "-1L AS n")
-            moves = moves.union(replaced).union(counts.read(before=batch_id).select("level", "n"))
-        visit_levels.upsert(changed, batch_id)
-        counts.upsert(weights.weight_table(weights.count_table(moves, amount="n")).drop("share"), batch_id)
-
-    current = (
-        records.where("visit_id IS NOT NULL")
-        .selectExpr("visit_id", "updated_at", "record_id", LEVEL)
+            earlier = counts.read(before=batch_id).select("level", "n")
+            moves = _level_moves(arrived, visit_levels.read(before=batch_id, among=arrived)).union(earlier)
+        updated = weights.weight_table(weights.count_table(moves, amount="n")).drop("share")
+        in_parallel(spark, [lambda: visit_levels.upsert(arrived, batch_id), lambda: counts.upsert(updated, batch_id)])
+
+    identified = records.where("visit_id IS NOT NULL").selectExpr("visit_id", *RECORD_PRECEDENCE, LEVEL)
+    return each_batch(identified, store, out, interval)
+
+
+def _level_moves(arrived: DataFrame, known: DataFrame) -> DataFrame:
+    """Per visit, ``n`` of 1 at its ``level`` by all its records and -1 at that by the ``known`` one alone."""
+    record = f"struct({', '.join(RECORD_PRECEDENCE)}, level)"
+    return (
+        arrived.selectExpr("*", "false AS is_known")
+        .unionByName(known.selectExpr("*", "true AS is_known"))
         .groupBy("visit_id")
-        .agg(F.expr("max(struct(updated_at, record_id, level)).level AS level"))
+        .agg(F.expr(f"max({record}).level AS new"), F.expr("max(IF(is_known, level, NULL)) AS old"))
+        .selectExpr("stack(2, new, 1L, old, -1L) AS (level, n)")
     )
-    return each_batch(current, store, out, interval)
