@@ -142,6 +142,16 @@ def test_preparing_files_saves_counts_and_a_preprocessing_that_reproduces_the_ma
     assert np.array_equal(vectors_by(again, "record_id"), vectors_by(stored, "sample_no"))
 
 
+def test_synonyms_are_cleaned_before_they_are_encoded(spark, code_book, out):
+    content = b"KTAS_expert;Chief_complain;Diagnosis in ED\n" + b"4;scan;xray\n" * 30
+    files = local_table(spark, [(1, "made-up.csv", content)], "file_id bigint, file_name string, content binary")
+    lemmas = [(1, "n", "scan"), (1, "n", "X-Ray")]
+    thesaurus = local_table(spark, lemmas, "sense_id bigint, word_class string, lemma string")
+    matrix = vectors_by(prepare.prepare_files(files, code_book, thesaurus, out).matrix, "row_id")
+    reads_like_the_diagnosis = (matrix[:, -768:-384] == matrix[:, -384:]).all(axis=1)
+    assert 0 < reads_like_the_diagnosis.sum() < 30
+
+
 def test_the_level_report_needs_the_saved_set(spark, tiny_dir, out):
     with pytest.raises(MissingInput):
         prepare.report_level_distribution(read_table(spark, tiny_dir, "visit_files"), f"{out}/absent", out)

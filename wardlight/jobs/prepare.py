@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.errors import BadSettings
+from wardlight.functions import text
 from wardlight.operators import synonyms, weights
 from wardlight.operators.cleaning import clean_visits
 from wardlight.operators.embedding import HashingEncoder, TextEncoder
 from wardlight.operators.file_checks import line_levels
+from wardlight.operators.joins import lookup
 from wardlight.operators.ordering import numbered
 from wardlight.operators.oversampling import NO_TARGETS, Balanced, Targets, oversample
 from wardlight.operators.preprocessing import Preprocessing
@@ -128,7 +130,7 @@ def balance_matrix(matrix: DataFrame, out: str, recipe: Recipe = Recipe()) -> Pr
 def identified_lines(files: DataFrame) -> DataFrame:
     """The raw visits of delivered files, each with a ``record_id`` made of its file's rank and its line."""
     identity = visit_files.identity_of(files)
-    ranked = files.join(numbered(files.select(*identity), [], identity, "file_no"), identity)
+    ranked = lookup(files, materialize(numbered(files.select(*identity), [], identity, "file_no")), identity)
     runs = visit_files.accepted(visit_files.line_runs(ranked, ["file_id", "file_no"]))
     return visit_files.cells_of(runs, ["file_id", "shiftleft(file_no, 31) + line_no AS record_id"])
 
@@ -151,9 +153,10 @@ def prepare_files(
             ],
         )
         preprocessing = recipe.fit(cleaned)
-        # Flags come first: a synonym for "chest" must not hide a cardiac risk.
+        # Flags come first: a synonym for "chest" must not hide a cardiac risk. Synonyms may hold capitals
+        # and punctuation, so the varied complaint is cleaned again.
         varied = synonyms.augment(preprocessing.flag(cleaned), replacements)
-        encoded = preprocessing.transform(varied.withColumn("complaint_clean", F.col("augmented")))
+        encoded = preprocessing.transform(varied.withColumn("complaint_clean", F.expr(text.cleaned("augmented"))))
         matrix = materialize(encoded.selectExpr("record_id AS row_id", "level", "file_id", "features"))
         balanced = recipe.balance(matrix)
         return Prepared(balanced.matrix, balanced.counts, preprocessing).save(version)

@@ -69,6 +69,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def on_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal a small table over all cores for costly work; adaptive execution would go by its bytes alone."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python tasks, for clusters where it is not installed."""
     package = Path(__file__).parent
