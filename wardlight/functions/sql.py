@@ -37,3 +37,12 @@ def mapped(key: str, mapping: Mapping[Value, Value], result_type: str, default:
         pairs = literals(item for pair in mapping.items() for item in pair)
         found = f"try_element_at(map({pairs}), {key})"
     return f"CAST(coalesce({found}, {literal(default)}) AS {result_type})"
+
+
+def computed_once(**columns: str) -> str:
+    """SQL that adds named expressions as columns in a step of their own, by generating a single row.
+
+    Later filters and projections then use the results rather than repeat the expressions. The step also
+    starts a new method in Spark's generated code, which keeps methods short enough for the JVM to compile.
+    """
+    return f"stack(1, {', '.join(columns.values())}) AS ({', '.join(columns)})"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from wardlight.functions import numbers, text
 from wardlight.functions.flags import TRAINING_RULES
-from wardlight.functions.sql import literal, mapped
+from wardlight.functions.sql import computed_once, literal, mapped
 from wardlight.operators.quantiles import medians_of
 from wardlight.schema import CLEAN_TEXTS, CODED_CELLS, KEY_VITALS, LABEL_CELL, MEASUREMENTS, REQUIRED_CELLS
 from wardlight.sources.code_book import CodeBook
@@ -18,7 +18,7 @@ from wardlight.sources.tables import require_columns
 UNKNOWN_LABEL = "Unknown"
 DEFAULT_LABELS = {"mental": "Alert"}
 
-LEVEL = f"{numbers.level(LABEL_CELL)} AS level"
+LEVEL = computed_once(level=numbers.level(LABEL_CELL))
 
 
 def parsed(columns: Sequence[str] = MEASUREMENTS) -> list[str]:

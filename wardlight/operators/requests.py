@@ -13,6 +13,7 @@ from wardlight.functions.flags import FORM_RULES
 from wardlight.functions.sql import literal, literals, mapped
 from wardlight.operators.cleaning import UNKNOWN_LABEL, cleaned_texts
 from wardlight.operators.joins import lookup
+from wardlight.operators.ordering import first_rows
 from wardlight.operators.predictions import interpreted
 from wardlight.operators.preprocessing import Preprocessing
 from wardlight.operators.saved_models import resolve
@@ -55,9 +56,10 @@ _PAIN_SCORE = "IF(pain = 'Yes', nrs_pain, 0)"
 
 def distinct_forms(requests: DataFrame) -> DataFrame:
     """One row per ``request_id``, after checking that all form columns are there."""
-    return require_columns(requests, ["request_id", *FORM_COLUMNS], "the request table").dropDuplicates(
-        ["request_id"]
-    )
+    require_columns(requests, ["request_id", *FORM_COLUMNS], "the request table")
+    if requests.isStreaming:
+        return requests.dropDuplicates(["request_id"])
+    return first_rows(requests, ["request_id"], ["request_id"], 1, "_copy").drop("_copy")
 
 
 def _choices(code_book: CodeBook, field: str) -> dict[str, int]:
