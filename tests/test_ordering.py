@@ -56,7 +56,11 @@ def test_a_table_too_large_to_broadcast_is_salted_with_the_same_result(spark, mo
     table = local_table(spark, [(None, "none"), (1, "one"), (9, "unused")], "key bigint, name string")
     broadcast = joins.lookup(rows, table, ["key"], how)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 10)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 50)
+    monkeypatch.setattr(joins, "MOST_HOT_KEYS", 1)
     salted = joins.lookup(rows, table, ["key"], how)
     assert "_salt" in physical_plan(salted) and "_salt" not in physical_plan(broadcast)
     assert broadcast.where("name = 'none'").count() == 300
     assert_same_rows(salted, broadcast)
+    dealt, repeated = joins._salted(rows, table, ["key"])
+    assert dealt.where("key IS NULL").select("_salt").distinct().count() == 6 and repeated.count() == 8

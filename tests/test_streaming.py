@@ -6,9 +6,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_same_rows, duckdb_over
+from wardlight.operators.cleaning import clean_visits
 from wardlight.plans import streams_sql
 from wardlight.plans.inputs import saved_scorer
-from wardlight.sources import visit_files
+from wardlight.sources import deliveries, visit_files
 from wardlight.sources.code_book import read_code_book
 from wardlight.sources.tables import read_table, table_path
 from wardlight.streaming import intake, monitors, runner
@@ -71,3 +72,16 @@ def test_each_file_is_taken_in_or_rejected_once(spark, awkward_dir, out, interru
     assert_same_rows(intake.ingested_visits(spark, out).read(), expected)
     rejected = visit_files.rejected_files(read_table(spark, awkward_dir, "visit_files"))
     assert_same_rows(intake.rejected_files(spark, out).read(), rejected)
+
+
+def test_a_delivery_too_large_for_one_task_is_streamed_in_pieces(spark, code_book, tmp_path, out):
+    # The files are made up for the test.
+    inbox, header = tmp_path / "inbox", "KTAS_expert;Chief_complain;Diagnosis in ED\n"
+    inbox.mkdir()
+    (inbox / "small.csv").write_text(f"{header}3;cough;cold\n")
+    (inbox / "large [2] 100%.csv").write_text(header + "2;fi\xe8vre;grippe\n" * 5000, "latin-1")
+    (inbox / "unlabelled.csv").write_text("Age\n" + "70\n" * 5000)
+    intake.ingest_files(deliveries.watch_folder(spark, str(inbox), 1000), code_book, out).awaitTermination()
+    whole = visit_files.raw_visits(deliveries.read_folder(spark, str(inbox)))
+    assert_same_rows(intake.ingested_visits(spark, out).read(), clean_visits(whole, code_book, ["file_id"]))
+    assert [row.file_name for row in intake.rejected_files(spark, out).read().collect()] == ["unlabelled.csv"]

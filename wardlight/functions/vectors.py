@@ -31,6 +31,15 @@ def for_arrow(rows: DataFrame, column: str = "features") -> Column:
     return F.col(column) if is_array(rows, column) else F.unwrap_udt(column).alias(column)
 
 
+def nonzero_entries(rows: DataFrame) -> DataFrame:
+    """One row of ``slot`` and ``value`` per non-zero number of the ``features``, without expanding sparse ones."""
+    if is_array(rows):
+        return rows.selectExpr("posexplode(features) AS (slot, value)").where("value != 0")
+    unwrapped = rows.select(for_arrow(rows)).select("features.*")
+    stored = unwrapped.selectExpr("indices", "posexplode(values) AS (place, value)")
+    return stored.selectExpr("coalesce(indices[place], place) AS slot", "value").where("value != 0")
+
+
 def width_of(rows: DataFrame, column: str = "features") -> int:
     """The number of slots of a matrix, whose rows are equally wide; 0 if it has no rows."""
     declared = rows.schema[column].metadata.get("ml_attr", {}).get("num_attrs")

@@ -7,9 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlight.session import materialize
+
 BROADCAST_ROWS = 1_000_000
 BROADCAST_BYTES = 32 << 20
-SALTS = 32
+
+# A key with more rows than this is hot, and is dealt over as many tasks as it fills.
+ROWS_PER_SALT = 1_000_000
+MOST_HOT_KEYS = 10_000
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -22,15 +27,26 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     """Add the columns of ``table`` to ``rows``, where one key may hold a large share of the rows.
 
     Null keys match each other. A table that measures small is broadcast, so the rows stay where they
-    are. A larger one is repeated per salt value, which deals every key's rows over that many tasks;
-    adaptive execution splits what is still oversized. ``table`` is read twice and should be cheap.
+    are. A larger one is shuffled, with the hot keys salted. Both sides may be read twice.
     """
     if fits_broadcast(table):
         table = F.broadcast(table)
     else:
+        rows, table = _salted(rows, table, keys)
         keys = [*keys, "_salt"]
-        rows = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
-        table = table.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
     renamed = {key: f"_table_{key}" for key in keys}
     matches = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop("_salt", *renamed.values())
+
+
+def _salted(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a ``_salt``. Only the hottest keys have several, so the table hardly grows."""
+    tag = F.xxhash64(*(F.col(key).cast("string") for key in keys))
+    hottest = rows.groupBy(tag.alias("_tag")).count().where(f"count > {ROWS_PER_SALT}").orderBy(F.desc("count"))
+    salts = materialize(hottest.limit(MOST_HOT_KEYS).selectExpr("_tag", f"ceil(count / {ROWS_PER_SALT}) AS _salts"))
+
+    def with_salt(side: DataFrame, salt: str) -> DataFrame:
+        counted = side.withColumn("_tag", tag).join(F.broadcast(salts), "_tag", "left").fillna({"_salts": 1})
+        return counted.selectExpr("* EXCEPT (_tag, _salts)", f"{salt} AS _salt")
+
+    return with_salt(rows, "spark_partition_id() % _salts"), with_salt(table, "explode(sequence(0, _salts - 1))")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -37,36 +37,33 @@ class AppendTable:
             self._commit(rows, batch_id, "batch")
 
     def next_batch_id(self) -> int:
-        commits = self._commits()
-        return commits[0].batch_id + 1 if commits else 0
+        return next((commit.batch_id + 1 for commit in self._commits()), 0)
 
     def has_batches(self, before: int | None = None) -> bool:
-        return bool(self._commits(before))
+        return any(self._commits(before))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it stood before the batch ``before``."""
-        commits = self._commits(before)
-        if not commits:
+        paths = [commit.path for commit in self._commits(before)]
+        if not paths:
             raise MissingInput(f"no batch has been stored in {self.path}")
-        return self.spark.read.parquet(*(commit.path for commit in commits))
+        return self.spark.read.parquet(*paths)
 
     def _commit(self, rows: DataFrame, batch_id: int, kind: str) -> None:
         folder = f"{self.path}/{batch_id:010d}-{kind}-{uuid.uuid4().hex[:8]}"
         rows.write.parquet(folder)
         storage.mark_complete(self.spark, folder)
 
-    def _commits(self, before: int | None = None) -> list[_Commit]:
+    def _commits(self, before: int | None = None) -> Iterator[_Commit]:
         """The complete folders that make up the table, newest first, back to the last snapshot."""
-        commits = []
         for name in reversed(storage.children(self.spark, self.path)):
             match = _FOLDER_NAME.fullmatch(name)
             if not match or (before is not None and int(match[1]) >= before):
                 continue
             if storage.is_complete(self.spark, f"{self.path}/{name}"):
-                commits.append(_Commit(int(match[1]), f"{self.path}/{name}"))
+                yield _Commit(int(match[1]), f"{self.path}/{name}")
                 if match[2] == "snapshot":
-                    break
-        return commits
+                    return
 
 
 @dataclass(frozen=True)
@@ -84,7 +81,7 @@ class KeyedTable(AppendTable):
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Insert or update ``rows``, which hold each key at most once. A stored ``batch_id`` is skipped."""
-        commits = self._commits()
+        commits = list(self._commits())
         next_id = commits[0].batch_id + 1 if commits else 0
         batch_id = next_id if batch_id is None else batch_id
         if batch_id < next_id:

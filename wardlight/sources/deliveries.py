@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from itertools import batched, groupby
 
@@ -12,17 +13,20 @@ from pyspark.sql import functions as F
 from wardlight.operators.joins import lookup
 from wardlight.session import materialize, ship_package
 from wardlight.sources import storage
+from wardlight.sources.tables import collect_bounded
 from wardlight.sources.visit_files import LINES_PER_RUN
 
 MAX_WHOLE_FILE_BYTES = 64 << 20
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+MAX_FILES_PER_BATCH = 100_000
 
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_FILE_ID = "xxhash64(_metadata.file_path) AS file_id"
+_GLOB_CHARACTERS = re.compile(r"[][{}*?\\]")
 
-def whole_files(binary_files: DataFrame) -> DataFrame:
+
+def _whole_files(binary_files: DataFrame) -> DataFrame:
     """Rows of Spark's binary file source, each with a ``file_id`` made from its path."""
-    return binary_files.selectExpr(
-        "xxhash64(_metadata.file_path) AS file_id", "_metadata.file_name", "length", "content"
-    )
+    return binary_files.selectExpr(_FILE_ID, "_metadata.file_name", "length", "content")
 
 
 def read_folder(spark: SparkSession, folder: str, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES) -> DataFrame:
@@ -31,14 +35,34 @@ def read_folder(spark: SparkSession, folder: str, max_whole_bytes: int = MAX_WHO
     A file is one row, unless it is too large for one task. It is then read in parallel and comes as many
     rows, told apart by ``piece``: each starts with the header, and ``file_is_utf8`` speaks for them all.
     """
-    storage.require(spark, folder)
-    listed = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    small = whole_files(listed.where(F.col("length") <= max_whole_bytes))
+    listed = spark.read.load(storage.require(spark, folder), "binaryFile", recursiveFileLookup=True)
+    small = _whole_files(listed.where(F.col("length") <= max_whole_bytes))
     if listed.where(F.col("length") > max_whole_bytes).isEmpty():
         return small
     lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-    large = _in_pieces(lines.where(F.col("_metadata.file_size") > max_whole_bytes))
-    return small.withColumn("piece", F.lit(0)).unionByName(large, allowMissingColumns=True)
+    return _with_pieces(small, lines.where(F.col("_metadata.file_size") > max_whole_bytes))
+
+
+def watch_folder(spark: SparkSession, folder: str, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES) -> DataFrame:
+    """Files as they are delivered. One too large for a task comes as its ``large_path``; see ``read_large_files``."""
+    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": MAX_FILES_PER_BATCH}
+    listed = spark.readStream.load(storage.require(spark, folder), "binaryFile", _BINARY_FILE_SCHEMA, **options)
+    large = listed.where(F.col("length") > max_whole_bytes).selectExpr(_FILE_ID, "path AS large_path")
+    return _whole_files(listed.where(F.col("length") <= max_whole_bytes)).unionByName(large, allowMissingColumns=True)
+
+
+def read_large_files(batch: DataFrame) -> DataFrame:
+    """A batch of files in which those that came as a ``large_path`` are replaced by their pieces."""
+    if "large_path" not in batch.columns:
+        return batch
+    small = batch.where("large_path IS NULL").drop("large_path")
+    large = collect_bounded(batch.select("large_path").dropna(), MAX_FILES_PER_BATCH, "a batch of files")
+    paths = [_GLOB_CHARACTERS.sub(r"\\\g<0>", row.large_path) for row in large]
+    return _with_pieces(small, batch.sparkSession.read.text(paths, lineSep="\n")) if paths else small
+
+
+def _with_pieces(whole: DataFrame, lines: DataFrame) -> DataFrame:
+    return whole.withColumn("piece", F.lit(0)).unionByName(_in_pieces(lines), allowMissingColumns=True)
 
 
 def _in_pieces(lines: DataFrame) -> DataFrame:
@@ -46,12 +70,7 @@ def _in_pieces(lines: DataFrame) -> DataFrame:
     ship_package(lines.sparkSession)
     pieces = (
         lines.where(r"value NOT IN ('', '\r')")
-        .selectExpr(
-            "xxhash64(_metadata.file_path) AS file_id",
-            "_metadata.file_name",
-            "_metadata.file_block_start",
-            "CAST(value AS BINARY) AS line",
-        )
+        .selectExpr(_FILE_ID, "_metadata.file_name", "_metadata.file_block_start", "CAST(value AS BINARY) AS line")
         .mapInArrow(_join_lines, "file_id bigint, file_name string, piece bigint, first_line binary, body binary")
     )
     per_file = pieces.groupBy("file_id").agg(

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wardlight.operators.cleaning import clean_visits
 from wardlight.operators.requests import RequestScorer, distinct_forms
 from wardlight.session import materialize
-from wardlight.sources import visit_files
+from wardlight.sources import deliveries, visit_files
 from wardlight.sources.batch_tables import AppendTable
 from wardlight.sources.code_book import CodeBook
 from wardlight.streaming.runner import each_batch, start
@@ -39,7 +39,7 @@ def ingest_files(files: DataFrame, code_book: CodeBook, out: str, interval: str
     """Append each new ``file_id``'s cleaned visits to ``ingested_visits``, or list it in ``rejected_files``."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        spark, arrived = batch.sparkSession, materialize(batch)
+        spark, arrived = batch.sparkSession, deliveries.read_large_files(materialize(batch))
         cleaned = clean_visits(visit_files.raw_visits(arrived), code_book, ["file_id"])
         ingested_visits(spark, out).append(cleaned, batch_id)
         rejected_files(spark, out).append(visit_files.rejected_files(arrived), batch_id)
