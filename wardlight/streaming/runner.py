@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -90,6 +91,6 @@ def replay(spark: SparkSession, path: str, schema: str, batches: int = REPLAY_BA
 def replay_batches(spark: SparkSession, path: str, batches: int = REPLAY_BATCHES) -> list[DataFrame]:
     """A stored table as several tables, for backfilling a job that takes one batch at a time."""
     _, table = _in_files(spark, path, batches)
-    files = sorted(table.inputFiles())
+    files = sorted(map(unquote, table.inputFiles()))
     size = math.ceil(len(files) / batches)
     return [spark.read.schema(table.schema).parquet(*files[at : at + size]) for at in range(0, len(files), size)]
