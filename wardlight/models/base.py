@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -20,6 +21,8 @@ from wardlight.operators.weights import Counts, balanced_weights, with_weights
 from wardlight.schema import LEVELS
 from wardlight.sources import storage
 
+_LEAST_ROWS_PER_PASS = 8192
+
 
 class Classifier(ABC):
     """A fitted model that reads a ``features`` column of ``width`` slots."""
@@ -56,6 +59,11 @@ def training_frame(rows: DataFrame, counts: Counts) -> DataFrame:
     return with_weights(rows, balanced_weights(counts)).select(as_vector(rows), "weight", label)
 
 
+def for_many_passes(frame: DataFrame, counts: Counts) -> DataFrame:
+    """A frame in no more tasks than its rows are worth: a linear fit starts hundreds of jobs on it."""
+    return frame.coalesce(math.ceil(sum(counts.values()) / _LEAST_ROWS_PER_PASS))
+
+
 @dataclass(frozen=True)
 class SparkMlClassifier(Classifier):
     """A Spark ML model fitted on a ``training_frame``; its classes are the ``levels`` seen in training."""

@@ -3,7 +3,8 @@
 Spark ML boosts only two classes, and has neither leaf penalties, leaf limits nor patience. This package
 adds the second-order method of Chen and Guestrin (2016) as a Spark job: ``blocks`` bins the matrix with an
 aggregation and shuffles it into bounded blocks, ``gradients`` sums each block into histograms, ``trees``
-picks splits from the merged histograms, and ``training`` runs that loop over the cluster.
+picks splits from the merged histograms, ``many_blocks`` runs that loop over the cluster, and ``training``
+adds trials and early stopping.
 """
 
 from wardlight.models.boosting.blocks import TEST_PART

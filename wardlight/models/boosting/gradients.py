@@ -67,9 +67,13 @@ class Router:
     def __init__(self, block: Block, cuts: Cuts, trees: Trees):
         self.block, self.cuts, self.trees = block, cuts, trees
         self.strips_at = dict.fromkeys(range(CLASSES), np.arange(len(block.strips)))
-        self.descend(number for number, _ in trees.walk())
+        for number, node in trees.walk():
+            if node.children:
+                self.descend([number])
+                del self.strips_at[number]
 
     def descend(self, parents: Iterable[int]) -> None:
+        """Follow new splits. A parent keeps its strips, because a leaf limit may still undo its split."""
         for number in parents:
             node, strips = self.trees.nodes[number], self.strips_at[number]
             if node.children:

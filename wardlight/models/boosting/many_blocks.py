@@ -1,0 +1,102 @@
+"""Boosting a matrix of any size.
+
+Blocks stay cached across the cluster beside their margins. For each depth of each boosting round, every
+task sums its blocks into histograms, a shuffle merges them by node, and the reducers choose the splits;
+only those few numbers come back.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
+from itertools import batched
+
+import numpy as np
+from pyspark import RDD, StorageLevel
+
+from wardlight.functions.vectors import softmax
+from wardlight.models.boosting.blocks import Block, Cuts
+from wardlight.models.boosting.gradients import Gradients, Router, Scores, initial_margins, score
+from wardlight.models.boosting.trees import Split, Step, Trees
+
+CHECKPOINT_INTERVAL = 20
+NODES_PER_SHUFFLE_KEY = 32
+
+# A block with each model's margins on it, and a model's number with some of its open nodes.
+_State = tuple[Block, list[np.ndarray]]
+_NodeRun = tuple[int, tuple[int, ...]]
+
+
+class ClusterBooster:
+    """Boosts over many blocks. The margins are checkpointed regularly, so a lost executor costs little."""
+
+    def __init__(self, blocks: RDD[Block], held_parts: Sequence[int]):
+        self.held_parts = held_parts
+        self.state = blocks.map(lambda block: (block, [initial_margins(block) for _ in held_parts]))
+        self.updates = 0
+
+    def add_trees(self, step: Step) -> tuple[list[Trees], list[Scores]]:
+        growing = [Trees() for _ in self.held_parts]
+        while any(trees.open for trees in growing):
+            self._deepen(step, growing)
+        return growing, self._update_margins(step, growing)
+
+    def close(self) -> None:
+        self.state.unpersist()
+
+    def _deepen(self, step: Step, growing: list[Trees]) -> None:
+        keys = sum(math.ceil(len(trees.open) / NODES_PER_SHUFFLE_KEY) for trees in growing)
+        found = (
+            self.state.mapPartitions(partial(_partition_histograms, step, self.held_parts, growing))
+            .reduceByKey(np.add, min(keys, self.state.getNumPartitions()))
+            .flatMap(partial(_choose_splits, step, growing))
+            .collect()
+        )
+        for model_no, trees in enumerate(growing):
+            if trees.open:
+                trees.deepen(step.settings, (split for owner, split in found if owner == model_no))
+
+    def _update_margins(self, step: Step, grown: list[Trees]) -> list[Scores]:
+        previous = self.state
+        self.state = previous.map(partial(_with_trees_added, step.cuts, grown)).persist(StorageLevel.MEMORY_AND_DISK)
+        self.updates += 1
+        if self.updates % CHECKPOINT_INTERVAL == 0:
+            self.state.checkpoint()
+        per_block = self.state.map(partial(_block_scores, self.held_parts))
+        scores = per_block.reduce(lambda ours, theirs: list(map(Scores.plus, ours, theirs)))
+        previous.unpersist()
+        return scores
+
+
+def _partition_histograms(
+    step: Step, held_parts: Sequence[int], growing: list[Trees], states: Iterable[_State]
+) -> Iterator[tuple[_NodeRun, np.ndarray]]:
+    """The open nodes' sums over all blocks of a task, a few nodes at a time so that memory stays bounded."""
+    states = list(states)
+    for model_no, trees in enumerate(growing):
+        if not (states and trees.open):
+            continue
+        routers = [Router(block, step.cuts, trees) for block, _ in states]
+        gradients = [
+            Gradients(block, step, held_parts[model_no], softmax(margins[model_no], axis=0))
+            for block, margins in states
+        ]
+        for nodes in batched(trees.open, NODES_PER_SHUFFLE_KEY):
+            per_block = (own.tails(router, nodes) for own, router in zip(gradients, routers, strict=True))
+            yield (model_no, nodes), sum(per_block)
+
+
+def _choose_splits(step: Step, growing: list[Trees], merged: tuple[_NodeRun, np.ndarray]) -> list[tuple[int, Split]]:
+    (model_no, nodes), tails = merged
+    return [(model_no, split) for split in step.best_splits(growing[model_no], nodes, tails)]
+
+
+def _with_trees_added(cuts: Cuts, grown: list[Trees], state: _State) -> _State:
+    block, margins = state
+    return block, [old + Router(block, cuts, trees).leaf_values() for old, trees in zip(margins, grown, strict=True)]
+
+
+def _block_scores(held_parts: Sequence[int], state: _State) -> list[Scores]:
+    block, margins = state
+    return [score(block, part, own)[1] for part, own in zip(held_parts, margins, strict=True)]

@@ -1,0 +1,56 @@
+"""Boosting a matrix that was measured to fit one block, where there are no histograms to merge."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+
+from wardlight.functions.vectors import softmax
+from wardlight.models.boosting.blocks import Block
+from wardlight.models.boosting.gradients import Gradients, Router, Scores, initial_margins, score
+from wardlight.models.boosting.trees import Step, Trees
+
+
+class BlockBooster:
+    """Boosts a single block inside a task.
+
+    The parent's sums are still at hand there, so only the smaller of two siblings is summed from rows.
+    """
+
+    def __init__(self, block: Block, held_parts: Sequence[int]):
+        self.block = block
+        self.margins = {part: initial_margins(block) for part in held_parts}
+        self.probs = {part: softmax(margins, axis=0) for part, margins in self.margins.items()}
+
+    def add_trees(self, step: Step) -> tuple[Sequence[Trees], Sequence[Scores]]:
+        return tuple(zip(*(self._add_trees(step, part) for part in self.margins), strict=True))
+
+    def _add_trees(self, step: Step, part: int) -> tuple[Trees, Scores]:
+        trees = Trees()
+        router, gradients = Router(self.block, step.cuts, trees), Gradients(self.block, step, part, self.probs[part])
+        nodes, tails = trees.open, gradients.tails(router, trees.open)
+        while True:
+            trees.deepen(step.settings, step.best_splits(trees, nodes, tails))
+            router.descend(nodes)
+            if not trees.open:
+                break
+            nodes, tails = _child_tails(gradients, router, nodes, tails)
+        self.margins[part] += router.leaf_values()
+        self.probs[part], scores = score(self.block, part, self.margins[part])
+        return trees, scores
+
+
+def _child_tails(
+    gradients: Gradients, router: Router, parents: Sequence[int], parent_tails: np.ndarray
+) -> tuple[list[int], np.ndarray]:
+    """The open nodes and their siblings, with their tails."""
+    still_open = set(router.trees.open)
+    families = [
+        (place, *sorted(children, key=lambda child: len(router.strips_at[child])))
+        for place, parent in enumerate(parents)
+        if still_open.intersection(children := router.trees.nodes[parent].children)
+    ]
+    places, smaller, larger = zip(*families, strict=True)
+    summed = gradients.tails(router, smaller)
+    return [*smaller, *larger], np.concatenate([summed, parent_tails.take(places, axis=1) - summed], axis=1)

@@ -192,22 +192,8 @@ class ContextEncoder(DenseEncoder):
 
     @classmethod
     def pretrain(cls, visits: DataFrame, path: str, width: int = TEXT_WIDTH) -> ContextEncoder:
-        """Learn from the two cleaned texts of all visits. Equal pairs of texts are counted first."""
-        pairs = visits.groupBy(*CLEAN_TEXTS).count()
-        both_ways = "stack(2, complaint_clean, diagnosis_clean, diagnosis_clean, complaint_clean) AS (text, other)"
-        # One slot beyond the context counts how often the word was seen.
-        entries = f"inline(arrays_zip(array_append(context.indices, {width}), array_append(context.values, 1D)))"
-        totals = (
-            HashingEncoder(width)
-            .encode(pairs.selectExpr("count", both_ways), "other", "context")
-            .select("count", F.unwrap_udt("context").alias("context"), F.array_distinct(_word_buckets("text")))
-            .toDF("count", "context", "buckets")
-            .selectExpr("count", "buckets", f"{entries} AS (slot, value)")
-            .selectExpr("explode(buckets) AS bucket", "slot", "count * value AS amount")
-            .groupBy("bucket", "slot")
-            .agg(F.expr("FLOAT(sum(amount)) AS total"))
-            .toArrow()
-        )
+        """Learn from the two cleaned texts of all visits."""
+        totals = _context_totals(visits, width).toArrow()
         if not len(totals):
             raise NoUsableRows("there is no word to learn from")
         buckets, line = np.unique(totals["bucket"], return_inverse=True)
@@ -242,6 +228,25 @@ class ContextEncoder(DenseEncoder):
         return _unit_length(sums)
 
 
+def _context_totals(visits: DataFrame, width: int) -> DataFrame:
+    """Per word ``bucket`` and ``slot``, the ``total`` over the hashed other texts of the word's visits.
+
+    Slot ``width``, one beyond those, counts the word's visits. Equal pairs of texts are counted first.
+    """
+    both_ways = "stack(2, complaint_clean, diagnosis_clean, diagnosis_clean, complaint_clean) AS (text, other)"
+    pairs = visits.groupBy(*CLEAN_TEXTS).count().selectExpr("count", both_ways)
+    entries = f"arrays_zip(array_append(context.indices, {width}), array_append(context.values, 1D))"
+    return (
+        HashingEncoder(width)
+        .encode(pairs, "other", "context")
+        .withColumns({"context": F.unwrap_udt("context"), "buckets": F.array_distinct(_word_buckets("text"))})
+        .selectExpr("count", "buckets", f"inline({entries}) AS (slot, value)")
+        .selectExpr("explode(buckets) AS bucket", "slot", "count * value AS amount")
+        .groupBy("bucket", "slot")
+        .agg(F.expr("FLOAT(sum(amount)) AS total"))
+    )
+
+
 def _word_buckets(text: str) -> Column:
     return F.expr(f"transform({tokens(text)}, word -> pmod(hash(word), {WORD_BUCKETS}))")
 
