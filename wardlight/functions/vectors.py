@@ -9,8 +9,10 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType
 
 
@@ -73,6 +75,14 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def from_entries(counts: np.ndarray, slots: np.ndarray, values: np.ndarray, width: int) -> pa.StructArray:
+    """Sparse ML vectors in their Arrow form, from each row's count of entries and their ascending slots."""
+    offsets = np.append(0, np.cumsum(counts)).astype(np.int32)
+    lists = (pa.ListArray.from_arrays(offsets, entries) for entries in (slots.astype(np.int32), values))
+    parts = [np.zeros(len(counts), np.int8), np.full(len(counts), width, np.int32), *lists]
+    return pa.StructArray.from_arrays(parts, VectorUDT.sqlType().names).cast(to_arrow_type(VectorUDT()))
+
+
 def softmax(scores: np.ndarray, axis: int = -1) -> np.ndarray:
     """Probabilities that stay finite however large the scores are."""
     powers = np.exp(scores - scores.max(axis=axis, keepdims=True))

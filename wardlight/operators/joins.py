@@ -18,8 +18,9 @@ MOST_HOT_KEYS = 10_000
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table against the broadcast bounds."""
-    rows, size = table.selectExpr("count(*)", "sum(octet_length(to_json(struct(*))))").first()
+    """Measure a table against the broadcast bounds, stopping at the first row too many."""
+    measured = table.limit(BROADCAST_ROWS + 1).selectExpr("count(*)", "sum(octet_length(to_json(struct(*))))")
+    rows, size = measured.first()
     return rows <= BROADCAST_ROWS and (size or 0) <= BROADCAST_BYTES
 
 
@@ -30,13 +31,19 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     are. A larger one is shuffled, with the hot keys salted. Both sides may be read twice.
     """
     if fits_broadcast(table):
-        table = F.broadcast(table)
-    else:
-        rows, table = _salted(rows, table, keys)
-        keys = [*keys, "_salt"]
+        return _joined(rows, F.broadcast(table), keys, how)
+    return salted_lookup(rows, table, keys, how)
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """``lookup`` for a table that is known to grow with the rows. The keys of ``rows`` are read twice."""
+    return _joined(*_salted(rows, table, keys), [*keys, "_salt"], how).drop("_salt")
+
+
+def _joined(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     renamed = {key: f"_table_{key}" for key in keys}
     matches = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
-    return rows.join(table.withColumnsRenamed(renamed), matches, how).drop("_salt", *renamed.values())
+    return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
 def _salted(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:

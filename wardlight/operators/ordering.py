@@ -59,7 +59,14 @@ def running_count(rows: DataFrame, keys: Sequence[str], segment: str, order: Ord
     ``segment`` names a column that never falls along ``order`` and cuts a group into pieces of
     manageable size; a task sorts one piece, never a whole group.
     """
-    return _running(rows, keys, segment, order, name, F.lit(1), F.sum, lambda a, b: F.zeroifnull(a) + b)
+    return running_sum(rows, keys, segment, order, name, F.lit(1))
+
+
+def running_sum(
+    rows: DataFrame, keys: Sequence[str], segment: str, order: Order, name: str, value: Column
+) -> DataFrame:
+    """The sum of each group's ``value`` up to and including every row; see ``running_count``."""
+    return _running(rows, keys, segment, order, name, value, F.sum, lambda a, b: F.zeroifnull(a) + b)
 
 
 def running_min(

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.errors import MissingInput
 from wardlight.sources import storage
+from wardlight.sources.tables import write_table
 
 T = TypeVar("T")
 
@@ -69,6 +70,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet: compressed, and later steps read only the columns they use."""
+    return write_table(rows, work_folder(rows.sparkSession, "table"))
+
+
 def on_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal a small table over all cores for costly work; adaptive execution would go by its bytes alone."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
