@@ -1,14 +1,21 @@
-"""Five-class gradient-boosted trees.
+"""Five-class gradient-boosted trees, as a loop of DataFrame aggregations.
 
-Spark ML boosts only two classes, and has neither leaf penalties, leaf limits nor patience. This package
-adds the second-order method of Chen and Guestrin (2016) as a Spark job: ``blocks`` bins the matrix with an
-aggregation and shuffles it into bounded blocks, ``gradients`` sums each block into histograms, ``trees``
-picks splits from the merged histograms, ``many_blocks`` runs that loop over the cluster, and ``training``
-adds trials and early stopping.
+Spark ML boosts only two classes, and has neither leaf penalties, leaf limits nor patience. Here each row carries
+its margins as a column, and one aggregation over all rows advances many trials and folds at once: ``passes`` sums
+gradients by leaf and picks splits by the second-order gain of Chen and Guestrin (2016), and ``training`` repeats
+that with early stopping. The same path runs at every size.
+
+A Spark job costs far more than a tree, so three choices keep the passes few and small:
+
+* A tree gains one depth per pass while its predecessors are still growing, and takes its leaf values from the
+  gradients of its last pass.
+* With a small learning rate the gradients hardly change from one boosting round to the next, so several run side
+  by side in *lanes*. Each has its own samples and trees, and is scored on its own.
+* A lane offers one threshold per slot in each pass, drawn from the slot's quantiles (Geurts et al., 2006).
 """
 
-from wardlight.models.boosting.blocks import TEST_PART
 from wardlight.models.boosting.model import BoostedTrees, predict_by_part
+from wardlight.models.boosting.passes import TEST_PART
 from wardlight.models.boosting.training import Outcome, Trial, run_trials
 from wardlight.models.boosting.trees import Settings
 
