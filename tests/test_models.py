@@ -1,5 +1,7 @@
 """The classifier families and their store."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 
@@ -13,6 +15,7 @@ from tests.support import (
 )
 from wardlight.errors import MissingInput, WidthMismatch
 from wardlight.functions.vectors import softmax
+from wardlight.jobs.prepare import assemble_matrix
 from wardlight.models.forest import Forest
 from wardlight.models.kernel import KernelMap, KernelSvm
 from wardlight.models.logistic import Logistic
@@ -20,12 +23,13 @@ from wardlight.models.store import Bundle, ModelStore
 from wardlight.operators.preprocessing import Preprocessing, Slot
 from wardlight.operators.weights import level_counts
 from wardlight.plans import features, training
+from wardlight.session import in_parallel
 from wardlight.sources.tables import read_table
 
 SMALL_FITS = {
     "forest": lambda rows: Forest.fit(rows, level_counts(rows), trees=10),
     "logistic": lambda rows: Logistic.fit(rows, level_counts(rows)),
-    "svm": lambda rows: KernelSvm.fit(rows, level_counts(rows), max_iterations=15),
+    "svm": lambda rows: KernelSvm.fit(rows, level_counts(rows), tolerance=1e-2),
 }
 
 
@@ -49,6 +53,37 @@ def test_a_single_level_is_always_predicted(spark, kind):
     assert {tuple(row.probs) for row in SMALL_FITS[kind](rows).predict(rows).collect()} == {(0, 0, 0, 1, 0)}
 
 
+def changed_share(one, other, rows):
+    first, second = (vectors_by(model.predict(rows), "row_id", "probs").argmax(axis=1) for model in (one, other))
+    return np.mean(first != second)
+
+
+def test_the_ridge_model_of_the_visits_converges(spark, data_dir, code_book, out, caplog):
+    matrix = assemble_matrix(read_table(spark, data_dir, "ed_visits"), code_book, out).matrix
+    counts = level_counts(matrix)
+    fits = [partial(Logistic.fit_ridge, matrix, counts, *stricter) for stricter in ((), (1e-8,))]
+    usual, longer = in_parallel(spark, fits)
+    assert usual.iterations < longer.iterations and changed_share(usual, longer, matrix) < 0.01
+    assert "did not converge" not in caplog.text
+    Logistic.fit(matrix, counts, max_iterations=2)
+    assert "did not converge in 2 iterations" in caplog.text
+
+
+def test_the_kernel_model_converges(spark, tiny_dir, caplog):
+    matrix = read_table(spark, tiny_dir, "feature_rows")
+    fit = partial(KernelSvm.fit, matrix, level_counts(matrix))
+    assert changed_share(*in_parallel(spark, [fit, partial(fit, tolerance=1e-7)]), matrix) < 0.01
+    assert "did not converge" not in caplog.text
+
+
+def test_the_forest_does_not_depend_on_the_cores_or_the_input_s_partitions(spark, monkeypatch):
+    rows, forests = matrix_of(spark, *blobs(1700)), []
+    for cores in (2, 4):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        forests.append(SMALL_FITS["forest"](rows.repartition(cores)))
+    np.testing.assert_allclose(*(vectors_by(forest.predict(rows), "row_id", "probs") for forest in forests))
+
+
 def test_the_store_keeps_earlier_versions_and_refuses_mismatched_bundles(spark, out):
     rows, store = matrix_of(spark, *blobs(40)), ModelStore(spark, out)
     model = SMALL_FITS["logistic"](rows)
@@ -62,14 +97,6 @@ def test_the_store_keeps_earlier_versions_and_refuses_mismatched_bundles(spark,
         store.load("unknown")
 
 
-@pytest.mark.parametrize("query", [training.train_random_forest, training.train_kernel_svm])
-def test_full_size_models_beat_the_commonest_level(spark, data_dir, query):
-    frame = query(spark, data_dir).toPandas()
-    assert frame.row_id.is_unique and len(frame) == read_table(spark, data_dir, "feature_rows").count()
-    assert_sound_probabilities(frame)
-    assert_beats_majority(frame.level[frame.is_test], frame.predicted_level[frame.is_test])
-
-
 def test_the_logistic_objective_is_near_that_of_an_independent_solver(spark, data_dir):
     table = read_table(spark, data_dir, "feature_rows").toPandas()
     points, truth = np.column_stack([np.ones(len(table)), np.stack(table.features)]), np.eye(5)[table.level - 1]

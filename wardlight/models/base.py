@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import math
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar, Self
 
-from pyspark.ml import Model
+from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +19,15 @@ from wardlight.functions.sql import mapped
 from wardlight.functions.vectors import as_vector
 from wardlight.operators.weights import Counts, balanced_weights, with_weights
 from wardlight.schema import LEVELS
+from wardlight.session import materialize
 from wardlight.sources import storage
 
-_LEAST_ROWS_PER_PASS = 8192
+log = logging.getLogger(__name__)
+
+# A guard against a fit that never settles; linear fits end by their tolerance long before it.
+MOST_ITERATIONS = 10_000
+MOST_ROWS_PER_TASK = 250_000
+_LEAST_ROWS_PER_PASS = 5000
 
 
 class Classifier(ABC):
@@ -60,8 +66,22 @@ def training_frame(rows: DataFrame, counts: Counts) -> DataFrame:
 
 
 def for_many_passes(frame: DataFrame, counts: Counts) -> DataFrame:
-    """A frame in no more tasks than its rows are worth: a linear fit starts hundreds of jobs on it."""
-    return frame.coalesce(math.ceil(sum(counts.values()) / _LEAST_ROWS_PER_PASS))
+    """A frame dealt evenly over as many tasks as its rows are worth, with no lineage left to ship to each of
+    the hundreds of jobs that a linear fit starts.
+    """
+    total, cores = sum(counts.values()), frame.sparkSession.sparkContext.defaultParallelism
+    tasks = max(2, min(cores, total // _LEAST_ROWS_PER_PASS), total // MOST_ROWS_PER_TASK)
+    return materialize(frame.repartition(tasks))
+
+
+def fit_linear(learner: Estimator, frame: DataFrame) -> Model:
+    """Fit an iterative learner, with a warning if it ran out of iterations before it converged."""
+    model = learner.fit(frame)
+    if model.hasSummary:
+        summary = model.summary() if callable(model.summary) else model.summary
+        if summary.totalIterations >= learner.getMaxIter():
+            log.warning("%s did not converge in %d iterations", type(learner).__name__, learner.getMaxIter())
+    return model
 
 
 @dataclass(frozen=True)
