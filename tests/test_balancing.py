@@ -96,10 +96,11 @@ def test_cells_stay_small_when_a_level_outgrows_one_layer(spark):
 def test_a_short_reach_still_finds_nearly_all_neighbours(spark, data_dir):
     rare = read_table(spark, data_dir, "feature_rows").where("level IN (1, 2, 5)")
     exact = balancing.class_neighbors(spark, data_dir).toPandas()
-    near = nearest_neighbors(rare, level_counts(rare), reach=balancing.APPROXIMATE_REACH, sizes=SMALL_CELLS).toPandas()
-    is_good = near.distance <= near.row_id.map(exact.groupby("row_id").distance.max())
-    assert len(near) == len(exact) and is_good.groupby(near.level).mean().min() >= 0.95
-    assert balancing.approx_class_neighbors(spark, data_dir).count() == len(exact)
+    assert level_counts(rare)[2] > 2 * balancing.APPROXIMATE_SIZES.rows_per_cell
+    in_small_cells = nearest_neighbors(rare, level_counts(rare), reach=balancing.APPROXIMATE_REACH, sizes=SMALL_CELLS)
+    for near in (in_small_cells.toPandas(), balancing.approx_class_neighbors(spark, data_dir).toPandas()):
+        is_good = near.distance <= near.row_id.map(exact.groupby("row_id").distance.max())
+        assert len(near) == len(exact) and is_good.groupby(near.level).mean().min() >= 0.95
 
 
 def test_targets_never_shrink_a_level_or_grow_one_without_neighbours():
