@@ -6,6 +6,7 @@ import re
 import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,9 @@ from wardlight.errors import MissingInput
 from wardlight.operators.ordering import latest
 from wardlight.sources import storage
 
-_FOLDER_NAME = re.compile(r"(\d{10})-(batch|snapshot)-\w+")
+BATCHES_PER_SHELF = 100
+
+_FOLDER_NAME = re.compile(r"(\d{10})-(batch|merged|snapshot)-\w+")
 _BATCH_COLUMN = "stored_in_batch"
 
 
@@ -26,15 +29,25 @@ class _Commit(NamedTuple):
 
 @dataclass(frozen=True)
 class AppendTable:
-    """One folder per batch, visible once complete. Batches come from one writer, with rising ids."""
+    """One folder per batch, visible once complete. Batches come from one writer, with rising ids.
+
+    Folders lie on shelves of ``BATCHES_PER_SHELF``. An append lists only the newest shelf, and the one that fills
+    a shelf merges its small files, so each row is rewritten once however long the table grows.
+    """
 
     spark: SparkSession
     path: str
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch, unless an earlier attempt already did."""
-        if batch_id >= self.next_batch_id():
+        if batch_id < self.next_batch_id():
+            return
+        if (batch_id + 1) % BATCHES_PER_SHELF:
             self._commit(rows, batch_id, "batch")
+            return
+        shelved = takewhile(lambda commit: commit.batch_id > batch_id - BATCHES_PER_SHELF, self._commits())
+        earlier = self.spark.read.schema(rows.schema).parquet(*(commit.path for commit in shelved))
+        self._commit(earlier.union(rows).hint("rebalance"), batch_id, "merged")
 
     def next_batch_id(self) -> int:
         return next((commit.batch_id + 1 for commit in self._commits()), 0)
@@ -50,20 +63,22 @@ class AppendTable:
         return self.spark.read.parquet(*paths)
 
     def _commit(self, rows: DataFrame, batch_id: int, kind: str) -> None:
-        folder = f"{self.path}/{batch_id:010d}-{kind}-{uuid.uuid4().hex[:8]}"
+        folder = f"{self.path}/{batch_id // BATCHES_PER_SHELF:08d}/{batch_id:010d}-{kind}-{uuid.uuid4().hex[:8]}"
         rows.write.parquet(folder)
         storage.mark_complete(self.spark, folder)
 
     def _commits(self, before: int | None = None) -> Iterator[_Commit]:
         """The complete folders that make up the table, newest first, back to the last snapshot."""
-        for name in reversed(storage.children(self.spark, self.path)):
-            match = _FOLDER_NAME.fullmatch(name)
-            if not match or (before is not None and int(match[1]) >= before):
-                continue
-            if storage.is_complete(self.spark, f"{self.path}/{name}"):
-                yield _Commit(int(match[1]), f"{self.path}/{name}")
-                if match[2] == "snapshot":
-                    return
+        for shelf in (f"{self.path}/{name}" for name in reversed(storage.children(self.spark, self.path))):
+            for name in reversed(storage.children(self.spark, shelf)):
+                match = _FOLDER_NAME.fullmatch(name)
+                is_wanted = match and (before is None or int(match[1]) < before)
+                if is_wanted and storage.is_complete(self.spark, f"{shelf}/{name}"):
+                    yield _Commit(int(match[1]), f"{shelf}/{name}")
+                    if match[2] == "snapshot":
+                        return
+                    if match[2] == "merged":
+                        break
 
 
 @dataclass(frozen=True)

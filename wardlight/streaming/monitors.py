@@ -7,22 +7,32 @@ however late it is.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
 from wardlight.functions import levels
 from wardlight.operators import metrics, search_logs, weights
 from wardlight.operators.cleaning import LEVEL
-from wardlight.operators.ordering import latest
 from wardlight.operators.predictions import judged
-from wardlight.schema import RECORD_PRECEDENCE
-from wardlight.session import in_parallel, materialize
+from wardlight.schema import LEVELS
+from wardlight.session import materialize, ship_package
 from wardlight.sources.batch_tables import KeyedTable
 from wardlight.streaming.runner import each_batch, keep_current
 
 _SECONDS_PER_DAY = 86_400
 
+# Neighbouring visits arrive together, so they share a key and one call of Python serves them all.
+_VISITS_PER_KEY = 256
+# What is remembered of a visit, in the order that decides which of its records is current.
+_REMEMBERED = ["visit_id", "updated", "record_id", "level"]
+_NEVER = -(2**63)
+
 
 def model_metrics_table(spark: SparkSession, out: str) -> KeyedTable:
     return KeyedTable(spark, f"{out}/model_metrics", ["model_name"])
@@ -72,34 +82,40 @@ def track_best_trials(trials: DataFrame, out: str, interval: str | None = None)
 def track_class_weights(records: DataFrame, out: str, interval: str | None = None) -> StreamingQuery:
     """Keep the visits per level, by each visit's current record, and their weights in ``class_weights_table``.
 
-    Visits are too many for stream state, so their levels are kept in a table. A batch moves the stored
-    counts by its visits: one up at the current level, one down at the level stored before the batch.
-    Levels and counts are read as of that earlier point, so a repeated batch changes nothing.
+    Keyed state holds each visit's current level and turns a batch into moves: one up at a visit's new level, one
+    down at its old one. They are added to the counts as of the batch before, so a repeated batch changes nothing,
+    and no batch reads more of the history than the state of its own visits.
     """
-    spark = records.sparkSession
-    visit_levels = KeyedTable(spark, f"{out}/visit_levels", ["visit_id"], RECORD_PRECEDENCE)
-    counts = class_weights_table(spark, out)
+    ship_package(records.sparkSession)
+    counts = class_weights_table(records.sparkSession, out)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(latest(batch, ["visit_id"], RECORD_PRECEDENCE))
-        moves = arrived.selectExpr("level", "1L AS n")
+        moves = materialize(batch.groupBy("level").agg(F.sum("n").alias("n")))
         if counts.has_batches(before=batch_id):
-            earlier = counts.read(before=batch_id).select("level", "n")
-            moves = _level_moves(arrived, visit_levels.read(before=batch_id, among=arrived)).union(earlier)
-        updated = weights.weight_table(weights.count_table(moves, amount="n")).drop("share")
-        in_parallel(spark, [lambda: visit_levels.upsert(arrived, batch_id), lambda: counts.upsert(updated, batch_id)])
-
-    identified = records.where("visit_id IS NOT NULL").selectExpr("visit_id", *RECORD_PRECEDENCE, LEVEL)
-    return each_batch(identified, store, out, interval)
-
-
-def _level_moves(arrived: DataFrame, known: DataFrame) -> DataFrame:
-    """Per visit, ``n`` of 1 at its ``level`` by all its records and -1 at that by the ``known`` one alone."""
-    record = f"struct({', '.join(RECORD_PRECEDENCE)}, level)"
-    return (
-        arrived.selectExpr("*", "false AS is_known")
-        .unionByName(known.selectExpr("*", "true AS is_known"))
-        .groupBy("visit_id")
-        .agg(F.expr(f"max({record}).level AS new"), F.expr("max(IF(is_known, level, NULL)) AS old"))
-        .selectExpr("stack(2, new, 1L, old, -1L) AS (level, n)")
+            moves = moves.union(counts.read(before=batch_id).select("level", "n"))
+        counts.upsert(weights.weight_table(weights.count_table(moves, amount="n")).drop("share"), batch_id)
+
+    identified = records.where("visit_id IS NOT NULL").selectExpr("*", LEVEL)
+    numbers = identified.selectExpr(
+        f"visit_id DIV {_VISITS_PER_KEY} AS key",
+        "visit_id",
+        f"coalesce(unix_micros(updated_at), {_NEVER}) AS updated",
+        f"coalesce(record_id, {_NEVER}) AS record_id",
+        "BIGINT(coalesce(level, 0)) AS level",
     )
+    state = ", ".join(f"{column} array<bigint>" for column in _REMEMBERED)
+    by_key = numbers.groupBy("key")
+    moves = by_key.applyInPandasWithState(_level_moves, "level int, n bigint", state, "update", "NoTimeout")
+    return each_batch(moves, store, out, interval)
+
+
+def _level_moves(key: tuple[int], arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep the current record of each of a key's visits, and give the change in their number per level."""
+    before = current = np.array(state.get if state.exists else [[]] * len(_REMEMBERED), np.int64)
+    for arrived in arrivals:
+        records = np.hstack([current, arrived[_REMEMBERED].to_numpy(np.int64).T])
+        records = records[:, np.lexsort(records[::-1])]
+        current = records[:, np.append(records[0, 1:] != records[0, :-1], True)]
+    state.update(tuple(current.tolist()))
+    now, earlier = (np.bincount(visits[-1], minlength=len(LEVELS) + 1)[1:] for visits in (current, before))
+    yield pd.DataFrame({"level": LEVELS, "n": now - earlier})
