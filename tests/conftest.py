@@ -8,6 +8,12 @@ from wardlight.session import build_session
 from wardlight.sources.code_book import read_code_book
 
 
+def tables_at(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -24,12 +30,12 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def tiny_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return tables_at("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def data_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return tables_at("sf0.01")
 
 
 @pytest.fixture(scope="session")
