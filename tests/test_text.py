@@ -9,10 +9,13 @@ import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers, processors
 
 from tests.support import assert_same_rows, vectors_by
+from wardlight.functions.text import cleaned
+from wardlight.jobs import prepare
 from wardlight.operators import synonyms
+from wardlight.operators.cleaning import cleaned_texts
 from wardlight.operators.embedding import ContextEncoder, HashingEncoder, SentenceEncoder, TextEncoder
 from wardlight.plans import features
-from wardlight.sources.tables import local_table
+from wardlight.sources.tables import local_table, read_table
 
 THESAURUS = [
     (1, "n", "pain"),
@@ -69,6 +72,13 @@ def test_word_classes_narrow_the_synonyms(thesaurus):
     assert table["bleeding"] == ["oozing"]
 
 
+def test_a_tagger_s_list_overrides_the_guess_from_endings(spark, thesaurus):
+    entries = [("Pain ", "VB", 3), ("pain", "VB", 3), ("pain", "NN", 5), ("pain", "", 9), ("ache", "IN", 1)]
+    tags = local_table(spark, [*entries, ("bleeding", "NN", 0), (None, "NN", 1)], "word string, tag string, uses int")
+    table = dict(synonyms.synonym_table_by_word_class(thesaurus, tags).collect())
+    assert (table["pain"], table["bleeding"], table.get("ache")) == (["hurt"], ["oozing"], None)
+
+
 def test_augmenting_by_word_class_covers_every_labelled_record(spark, tiny_dir):
     narrow, broad = (
         query(spark, tiny_dir).toPandas().set_index("record_id").sort_index()
@@ -98,14 +108,29 @@ def test_text_vectors_have_unit_length_and_follow_the_words(spark, awkward_dir,
 def test_learned_word_vectors_bring_paraphrases_together(spark, out):
     pairs = [("belly ache", "gastritis"), ("stomach pain", "gastritis"), ("twisted ankle", "sprain")] * 30
     visits = local_table(spark, pairs, "complaint_clean string, diagnosis_clean string")
-    encoder = ContextEncoder.pretrain(visits, f"{out}/words.npz")
+    encoder = ContextEncoder.pretrain(visits, f"{out}/words")
     belly, stomach, ankle, unseen = encode(spark, encoder, ["belly ache", "stomach pain", "twisted ankle", "hiccup"])
     assert belly @ stomach > 0.9 and belly @ ankle < 0.2
     assert np.linalg.norm(unseen) == pytest.approx(1)
     assert not encode(spark, encoder, ["", " "]).any()
 
 
-@pytest.mark.parametrize("encoder", [HashingEncoder(16), ContextEncoder("words.npz"), SentenceEncoder("model", 8, 4)])
+def test_saved_word_vectors_put_paraphrases_of_given_complaints_closest(spark, data_dir, out):
+    texts = read_table(spark, data_dir, "ed_visits").where("record_id % 2 = 0").selectExpr(*cleaned_texts())
+    prepare.pretrain_words(texts, read_table(spark, data_dir, "thesaurus"), out)
+    varied = features.augment_complaints(spark, data_dir).where("replaced > 0 AND record_id % 2 = 1")
+    pairs = sorted(varied.selectExpr("complaint_clean", cleaned("augmented")).distinct().collect())
+
+    def share_of_others_farther(encoder):
+        vectors = encode(spark, encoder, [text for pair in pairs for text in pair])
+        cosines = vectors[::2] @ vectors[1::2].T
+        return np.mean(cosines.diagonal()[:, None] > cosines)
+
+    learned = share_of_others_farther(prepare.pretrained_encoder(spark, out))
+    assert learned > 0.95 and learned > share_of_others_farther(HashingEncoder())
+
+
+@pytest.mark.parametrize("encoder", [HashingEncoder(16), ContextEncoder("words"), SentenceEncoder("model", 8, 4)])
 def test_encoder_settings_round_trip(spark, out, encoder):
     encoder.save(spark, f"{out}/settings.json")
     assert TextEncoder.load(spark, f"{out}/settings.json") == encoder

@@ -6,6 +6,8 @@ arrays. Every operator accepts both.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -13,7 +15,10 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructField, StructType
+
+from wardlight.errors import TooLarge
+from wardlight.session import ship_package
 
 
 def is_array(rows: DataFrame, column: str = "features") -> bool:
@@ -83,6 +88,22 @@ def from_entries(counts: np.ndarray, slots: np.ndarray, values: np.ndarray, widt
     return pa.StructArray.from_arrays(parts, VectorUDT.sqlType().names).cast(to_arrow_type(VectorUDT()))
 
 
+def with_vector_of_entries(rows: DataFrame, width: int) -> DataFrame:
+    """Replace the arrays ``slots`` and ``slot_values`` by the sparse ML vector ``features``."""
+    if width > np.iinfo(np.int32).max:
+        raise TooLarge(f"an ML vector cannot have {width} slots")
+    ship_package(rows.sparkSession)
+
+    def converted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slots, values = (batch[name].flatten().to_numpy() for name in ("slots", "slot_values"))
+            vectors = from_entries(batch["slots"].value_lengths().to_numpy(), slots, values, width)
+            yield batch.drop_columns(["slots", "slot_values"]).append_column("features", vectors)
+
+    features = StructField("features", VectorUDT(), metadata={"ml_attr": {"num_attrs": width}})
+    return rows.mapInArrow(converted, StructType([*rows.drop("slots", "slot_values").schema, features]))
+
+
 def softmax(scores: np.ndarray, axis: int = -1) -> np.ndarray:
     """Probabilities that stay finite however large the scores are."""
     powers = np.exp(scores - scores.max(axis=axis, keepdims=True))

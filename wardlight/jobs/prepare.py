@@ -14,14 +14,15 @@ from wardlight.errors import BadSettings
 from wardlight.functions import text
 from wardlight.operators import synonyms, weights
 from wardlight.operators.cleaning import clean_visits
-from wardlight.operators.embedding import HashingEncoder, TextEncoder
+from wardlight.operators.embedding import ContextEncoder, HashingEncoder, SentenceEncoder, TextEncoder
 from wardlight.operators.file_checks import line_levels
 from wardlight.operators.joins import lookup
 from wardlight.operators.ordering import numbered
 from wardlight.operators.oversampling import NO_TARGETS, Balanced, Targets, oversample
 from wardlight.operators.preprocessing import Preprocessing
 from wardlight.operators.splitting import Split, stratified_split
-from wardlight.session import in_parallel, materialize
+from wardlight.operators.text_slots import SLOT_COLUMNS
+from wardlight.session import in_parallel, materialize, stored
 from wardlight.sources import storage, visit_files
 from wardlight.sources.code_book import CodeBook
 from wardlight.sources.tables import read_input, require_columns, write_csv, write_table
@@ -97,8 +98,8 @@ class Prepared:
         writes = [partial(write_table, rows, f"{folder}/{name}") for name, rows in tables.items()]
         if self.preprocessing is not None:
             writes.append(partial(self.preprocessing.save, spark, f"{folder}/preprocessing"))
-        stored = dict(zip(tables, in_parallel(spark, writes), strict=False))
-        return replace(self, matrix=stored["matrix"], test_matrix=stored.get("test_matrix"))
+        written = dict(zip(tables, in_parallel(spark, writes), strict=False))
+        return replace(self, matrix=written["matrix"], test_matrix=written.get("test_matrix"))
 
     def publish(self, out: str) -> Prepared:
         with storage.publish(self.matrix.sparkSession, out) as version:
@@ -113,14 +114,37 @@ class Prepared:
         return Split(both, weights.level_counts(rows), weights.level_counts(self.test_matrix))
 
 
+def pretrain_words(texts: DataFrame, thesaurus: DataFrame, out: str) -> None:
+    """Publish ``word_vectors`` learned from the cleaned texts of visits, to be reused on any later ones."""
+    with storage.publish(texts.sparkSession, out) as version:
+        ContextEncoder.pretrain(texts, f"{version}/word_vectors", synonyms.synonym_table(thesaurus))
+
+
+def pretrained_encoder(spark: SparkSession, path: str) -> TextEncoder:
+    """The encoder in a folder: the output of ``pretrain_words``, or else a sentence model."""
+    table = f"{storage.current(spark, path)}/word_vectors"
+    return ContextEncoder(table) if storage.exists(spark, table) else SentenceEncoder(path)
+
+
 def assemble_matrix(visits: DataFrame, code_book: CodeBook, out: str, recipe: Recipe = Recipe()) -> Prepared:
     """Fit the preprocessing on all labelled visits and publish it with their unbalanced matrix."""
-    cleaned = materialize(clean_visits(visits, code_book))
+    cleaned = stored(clean_visits(visits, code_book))
     preprocessing = recipe.fit(cleaned)
     matrix = preprocessing.transform(preprocessing.flag(cleaned)).selectExpr("record_id AS row_id", "level", "features")
     return Prepared(matrix, preprocessing=preprocessing).publish(out)
 
 
+def assemble_wide_matrix(visits: DataFrame, code_book: CodeBook, out: str, recipe: Recipe = Recipe()) -> DataFrame:
+    """Like ``assemble_matrix`` with a slot for every distinct text; returns the ``matrix`` of non-zero entries."""
+    spark, cleaned = visits.sparkSession, stored(clean_visits(visits, code_book))
+    with storage.publish(spark, out) as version:
+        replace(recipe, one_hot_texts=True).fit(cleaned).save(spark, f"{version}/preprocessing")
+        preprocessing = Preprocessing.load(spark, f"{version}/preprocessing")
+        columns = ("structured", f"{preprocessing.width}L AS width", *SLOT_COLUMNS.values(), "slots", "slot_values")
+        matrix = preprocessing.entries(preprocessing.flag(cleaned)).selectExpr("record_id", "level", *columns)
+        return write_table(matrix, f"{version}/matrix")
+
+
 def balance_matrix(matrix: DataFrame, out: str, recipe: Recipe = Recipe()) -> Prepared:
     """Publish a matrix with its rare levels oversampled, and the class counts after that."""
     balanced = recipe.balance(matrix.select(*MATRIX_COLUMNS))
@@ -147,7 +171,7 @@ def prepare_files(
         cleaned, replacements, _ = in_parallel(
             spark,
             [
-                lambda: materialize(clean_visits(identified_lines(files), code_book, ["record_id", "file_id"])),
+                lambda: stored(clean_visits(identified_lines(files), code_book, ["record_id", "file_id"])),
                 lambda: synonyms.synonym_table(thesaurus),
                 lambda: visit_files.rejected_files(files).write.parquet(f"{version}/rejected_files"),
             ],
@@ -167,7 +191,7 @@ def prepare_without_leakage(visits: DataFrame, code_book: CodeBook, out: str, re
 
     Publishes the training ``matrix`` with its ``class_counts`` and ``preprocessing``, and ``test_matrix``.
     """
-    split = stratified_split(materialize(clean_visits(visits, code_book)), "record_id")
+    split = stratified_split(stored(clean_visits(visits, code_book)), "record_id")
     preprocessing = recipe.fit(split.train)
 
     def encoded(side: DataFrame) -> DataFrame:

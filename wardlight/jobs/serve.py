@@ -7,16 +7,18 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from wardlight.functions import levels
+from wardlight.jobs.evaluate import best_linear_model
 from wardlight.jobs.prepare import Recipe
 from wardlight.models.logistic import Logistic
 from wardlight.models.store import Bundle
 from wardlight.operators import metrics, requests
-from wardlight.operators.cleaning import clean_visits, cleaned_texts
+from wardlight.operators.cleaning import clean_visits, cleaned_texts, typed_visits
 from wardlight.operators.preprocessing import Preprocessing
+from wardlight.operators.saved_models import apply_models
 from wardlight.operators.splitting import stratified_split
 from wardlight.operators.weights import Counts, level_counts
 from wardlight.schema import FLAGS, OUTCOME_CELLS
-from wardlight.session import in_parallel, materialize
+from wardlight.session import in_parallel, stored
 from wardlight.sources import storage
 from wardlight.sources.code_book import CodeBook
 from wardlight.sources.tables import write_csv, write_table
@@ -25,12 +27,12 @@ from wardlight.sources.tables import write_csv, write_table
 def _fit_on(cleaned: DataFrame, counts: Counts, preprocessing: Preprocessing) -> Bundle:
     """A balanced ridge logistic model: quick on sparse text features, and its probabilities are smooth."""
     matrix = preprocessing.transform(preprocessing.flag(cleaned)).select("level", "features")
-    return Bundle(Logistic.fit_ridge(materialize(matrix), counts), preprocessing)
+    return Bundle(Logistic.fit_ridge(matrix, counts), preprocessing)
 
 
 def fit_bundle(visits: DataFrame, code_book: CodeBook, recipe: Recipe = Recipe()) -> Bundle:
     """Fit a preprocessing and a classifier on all labelled visit records."""
-    cleaned = materialize(clean_visits(visits, code_book))
+    cleaned = stored(clean_visits(visits, code_book))
     counts, preprocessing = in_parallel(
         visits.sparkSession, [lambda: level_counts(cleaned), lambda: recipe.fit(cleaned)]
     )
@@ -54,6 +56,25 @@ def score_forms(forms: DataFrame, scorer: requests.RequestScorer, out: str) -> D
     return publish_scores(scorer.score(forms).dropDuplicates(["request_id"]), out)
 
 
+def score_history(
+    visits: DataFrame, code_book: CodeBook, saved_slots: DataFrame, saved_models: DataFrame, matrix: DataFrame, out: str
+) -> DataFrame:
+    """Publish every raw record's level by the saved model that does best on ``matrix``; no rows if none fits.
+
+    Nothing is fitted on the records, and their labels serve only to mark those that were ``under_triaged``.
+    """
+    preprocessing = Preprocessing.from_slot_table(saved_slots)
+    best = best_linear_model(saved_models, matrix, preprocessing.width)
+    flagged = preprocessing.flag(typed_visits(visits, code_book))
+    vectors = flagged.withColumns({"row_id": flagged["record_id"], "features": preprocessing.structured(flagged)})
+    scored = apply_models(vectors, [best] if best else []).selectExpr(
+        "row_id AS record_id",
+        *("model_name", "artifact_id", "true_level", "probs", "predicted_level"),
+        f"{levels.IS_UNDER_TRIAGED} IS TRUE AS under_triaged",
+    )
+    return publish_scores(scored, out)
+
+
 def check_drills(cases: DataFrame, bundle: Bundle) -> DataFrame:
     """Score hand-written severe cases, refitting nothing, and flag each one rated less urgent than expected."""
     flagged = bundle.preprocessing.flag(cases.selectExpr("*", *cleaned_texts()))
@@ -69,7 +90,7 @@ def ablate_outcomes(visits: DataFrame, code_book: CodeBook, out: str) -> DataFra
     Publishes the ``predictions`` and, as ``comparison``, both models' scores on the held-out records.
     """
     spark = visits.sparkSession
-    split = stratified_split(materialize(clean_visits(visits, code_book)), "record_id")
+    split = stratified_split(stored(clean_visits(visits, code_book)), "record_id")
     preprocessing = Preprocessing.fit(split.train)
     variants = {"predicted_full": preprocessing, "predicted_at_triage": preprocessing.without(OUTCOME_CELLS)}
     bundles = in_parallel(spark, [partial(_fit_on, split.train, split.train_counts, v) for v in variants.values()])

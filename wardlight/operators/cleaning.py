@@ -51,10 +51,15 @@ def clean_visits(visits: DataFrame, code_book: CodeBook, keep: Sequence[str] = (
 
     The label and both texts are required; any other cell that the table lacks counts as empty.
     """
+    return typed_visits(visits, code_book, keep).where("level IS NOT NULL")
+
+
+def typed_visits(visits: DataFrame, code_book: CodeBook, keep: Sequence[str] = ("record_id",)) -> DataFrame:
+    """Like ``clean_visits``, but records without a valid label stay, with a null ``level``."""
     present = set(require_columns(visits, REQUIRED_CELLS, "the visit table").columns)
     absent = [f"CAST(NULL AS STRING) AS {cell}" for cell in CODED_CELLS + MEASUREMENTS if cell not in present]
-    complete = visits.selectExpr("*", *absent)
-    return labelled(complete).selectExpr(*keep, "level", *recoded(code_book), *parsed(), *cleaned_texts())
+    complete = visits.selectExpr("*", *absent, LEVEL)
+    return complete.selectExpr(*keep, "level", *recoded(code_book), *parsed(), *cleaned_texts())
 
 
 def with_training_flags(visits: DataFrame, medians: Mapping[str, float] | None = None) -> DataFrame:

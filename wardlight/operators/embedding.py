@@ -13,20 +13,23 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlight.errors import NoUsableRows, TooLarge, WidthMismatch
-from wardlight.functions.text import tokens
+from wardlight.errors import TooLarge, WidthMismatch
+from wardlight.functions.sql import computed_once, literals
+from wardlight.functions.text import cleaned, tokens
 from wardlight.functions.vectors import from_matrix
+from wardlight.operators.joins import lookup
 from wardlight.schema import CLEAN_TEXTS
-from wardlight.session import ship_package
+from wardlight.session import ship_package, stored
 from wardlight.sources import storage
+from wardlight.sources.tables import require_rows
 
 TEXT_WIDTH = 384
 MAX_ENCODER_BYTES = 512 << 20
 
-WORD_BUCKETS = 1 << 16
 SIGHTINGS_FOR_HALF_TRUST = 5
 OWN_WORD_WEIGHT = 0.02
 
@@ -83,22 +86,8 @@ class HashingEncoder(TextEncoder):
         return Normalizer(inputCol="_counts", outputCol=output).transform(counted).drop("_terms", "_counts")
 
 
-class DenseEncoder(TextEncoder):
-    """An encoder whose vectors are computed as arrays of floats."""
-
-    @abstractmethod
-    def floats(self, spark: SparkSession, text: str) -> Column: ...
-
-    def encode(self, rows: DataFrame, text: str, output: str) -> DataFrame:
-        return self.encode_as_floats(rows, text, output).withColumn(output, array_to_vector(output))
-
-    def encode_as_floats(self, rows: DataFrame, text: str, output: str) -> DataFrame:
-        ship_package(rows.sparkSession)
-        return rows.withColumn(output, self.floats(rows.sparkSession, text))
-
-
 @dataclass(frozen=True)
-class SentenceEncoder(DenseEncoder):
+class SentenceEncoder(TextEncoder):
     """A pretrained transformer exported to ONNX, with its token states averaged and normalised.
 
     ``folder`` holds ``model.onnx`` and ``tokenizer.json`` on shared storage. A text longer than the
@@ -110,8 +99,9 @@ class SentenceEncoder(DenseEncoder):
     width: int = TEXT_WIDTH
     window: int = 256
 
-    def floats(self, spark: SparkSession, text: str) -> Column:
-        files = _broadcast_model_files(spark, self.folder)
+    def encode(self, rows: DataFrame, text: str, output: str) -> DataFrame:
+        ship_package(rows.sparkSession)
+        files = _broadcast_model_files(rows.sparkSession, self.folder)
 
         @F.arrow_udf("array<float>")
         def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -121,7 +111,7 @@ class SentenceEncoder(DenseEncoder):
                 vectors = network.encode(repeats.dictionary.to_pylist())
                 yield from_matrix(vectors[repeats.indices.to_numpy()])
 
-        return encoded(text)
+        return rows.withColumn(output, array_to_vector(encoded(text)))
 
 
 @cache
@@ -178,12 +168,12 @@ class _Transformer:
 
 
 @dataclass(frozen=True)
-class ContextEncoder(DenseEncoder):
-    """Sums word vectors that ``pretrain`` learned from visit texts, for sites without a sentence model.
+class ContextEncoder(TextEncoder):
+    """Sums the word vectors that ``pretrain`` saved in the table at ``path``, for sites without a sentence model.
 
     A word's vector tells how the other text of its visits differs from the average text. Complaints that
-    lead to the same diagnoses therefore lie close together even if they share no word. Words are hashed
-    into ``WORD_BUCKETS``, which bounds the saved table at ``path`` whatever the vocabulary.
+    lead to the same diagnoses therefore lie close together even if they share no word. Encoding is a join
+    and an aggregation, so the vocabulary may have any size, but the rows cannot be a stream.
     """
 
     kind: ClassVar[str] = "context"
@@ -191,45 +181,45 @@ class ContextEncoder(DenseEncoder):
     width: int = TEXT_WIDTH
 
     @classmethod
-    def pretrain(cls, visits: DataFrame, path: str, width: int = TEXT_WIDTH) -> ContextEncoder:
-        """Learn from the two cleaned texts of all visits."""
-        totals = _context_totals(visits, width).toArrow()
-        if not len(totals):
-            raise NoUsableRows("there is no word to learn from")
-        buckets, line = np.unique(totals["bucket"], return_inverse=True)
-        sums = np.zeros((len(buckets), width + 1))
-        sums[line, totals["slot"].to_numpy()] = totals["total"].to_numpy()
-        counts = sums[:, width]
-        means = sums[:, :width] / counts[:, None]
-        trust = counts / (counts + SIGHTINGS_FOR_HALF_TRUST)
-        vectors = (trust[:, None] * (means - np.average(means, axis=0, weights=counts))).astype(np.float32)
-        storage.write_arrays(visits.sparkSession, path, {"buckets": buckets, "vectors": vectors})
+    def pretrain(
+        cls, visits: DataFrame, path: str, synonyms: DataFrame | None = None, width: int = TEXT_WIDTH
+    ) -> ContextEncoder:
+        """Learn from the two cleaned texts of all visits. With a synonym table, words share their sightings."""
+        totals = require_rows(stored(_context_totals(visits, width)), "there is no word to learn from")
+        overall = dict(totals.groupBy("slot").sum("total").collect())
+        if synonyms is not None:
+            related = synonyms.selectExpr("token AS word", "concat_ws(' ', synonyms) AS others")
+            heirs = f"explode(array_distinct({tokens(cleaned('others'))}))"
+            shared = totals.union(totals.join(related, "word").selectExpr(heirs, "slot", "total"))
+            totals = shared.groupBy("word", "slot").agg(F.sum("total").alias("total"))
+        average = literals(overall.get(slot, 0.0) / overall[width] for slot in range(width))
+        excess = f"(zeroifnull(totals[slot]) - sightings * mean) / (sightings + {SIGHTINGS_FOR_HALF_TRUST})"
+        (
+            totals.groupBy("word")
+            .agg(F.expr("map_from_entries(collect_list(struct(slot, total))) AS totals"))
+            .selectExpr("*", computed_once(sightings=f"totals[{width}]"))
+            .selectExpr("word", f"transform(array({average}), (mean, slot) -> FLOAT({_on_grid(excess)})) AS vector")
+            .write.parquet(path)
+        )
         return cls(path, width)
 
-    def floats(self, spark: SparkSession, text: str) -> Column:
-        learned = spark.sparkContext.broadcast(storage.read_arrays(spark, self.path))
-
-        @F.arrow_udf("array<float>")
-        def encoded(texts: pa.Array, words: pa.Array) -> pa.Array:
-            text_no = texts.dictionary_encode().indices.to_numpy()
-            distinct = words.take(np.unique(text_no, return_index=True)[1])
-            return from_matrix(self._sum_words(distinct, **learned.value)[text_no])
-
-        return encoded(text, _word_buckets(text))
-
-    def _sum_words(self, texts: pa.ListArray, buckets: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-        words, text_no = texts.flatten().to_numpy(), texts.value_parent_indices().to_numpy()
-        place = np.searchsorted(buckets, words).clip(max=len(buckets) - 1)
-        is_known = buckets[place] == words
-        per_text = np.split(place[is_known], np.searchsorted(text_no[is_known], np.arange(1, len(texts))))
-        sums = np.array([vectors[known].sum(axis=0) for known in per_text])
-        # A trace of the word itself keeps rare and unseen words from vanishing.
-        np.add.at(sums, (text_no, words % self.width), OWN_WORD_WEIGHT)
-        return _unit_length(sums)
+    def encode(self, rows: DataFrame, text: str, output: str) -> DataFrame:
+        texts = stored(rows.selectExpr(f"unhex(sha1({text})) AS _digest", f"{text} AS text").distinct())
+        words = texts.selectExpr("_digest", f"explode({tokens('text')}) AS word")
+        known = lookup(words, rows.sparkSession.read.parquet(self.path), ["word"], "inner")
+        sums = known.groupBy("_digest").agg(vector_to_array(Summarizer.sum(array_to_vector("vector"))).alias("sum"))
+        # A trace of the words themselves keeps rare and unseen ones from vanishing.
+        blend = F.zip_with(vector_to_array("own"), "sum", lambda own, rest: OWN_WORD_WEIGHT * own + F.zeroifnull(rest))
+        both = HashingEncoder(self.width).encode(texts, "text", "own").join(sums, "_digest", "left")
+        blended = both.select("_digest", array_to_vector(blend).alias("blend"))
+        vectors = Normalizer(inputCol="blend", outputCol=output).transform(blended)
+        floats = stored(vectors.select("_digest", vector_to_array(output, "float32").alias(output)))
+        found = lookup(rows.withColumn("_digest", F.unhex(F.sha1(text))), floats, ["_digest"])
+        return found.withColumn(output, array_to_vector(output)).drop("_digest")
 
 
 def _context_totals(visits: DataFrame, width: int) -> DataFrame:
-    """Per word ``bucket`` and ``slot``, the ``total`` over the hashed other texts of the word's visits.
+    """Per ``word`` and ``slot``, the ``total`` over the hashed other texts of the word's visits.
 
     Slot ``width``, one beyond those, counts the word's visits. Equal pairs of texts are counted first.
     """
@@ -239,16 +229,17 @@ def _context_totals(visits: DataFrame, width: int) -> DataFrame:
     return (
         HashingEncoder(width)
         .encode(pairs, "other", "context")
-        .withColumns({"context": F.unwrap_udt("context"), "buckets": F.array_distinct(_word_buckets("text"))})
-        .selectExpr("count", "buckets", f"inline({entries}) AS (slot, value)")
-        .selectExpr("explode(buckets) AS bucket", "slot", "count * value AS amount")
-        .groupBy("bucket", "slot")
-        .agg(F.expr("FLOAT(sum(amount)) AS total"))
+        .withColumns({"context": F.unwrap_udt("context"), "words": F.expr(f"array_distinct({tokens('text')})")})
+        .selectExpr("count", "words", f"inline({entries}) AS (slot, value)")
+        .selectExpr("explode(words) AS word", "slot", f"count * {_on_grid('value')} AS amount")
+        .groupBy("word", "slot")
+        .agg(F.expr("sum(amount) AS total"))
     )
 
 
-def _word_buckets(text: str) -> Column:
-    return F.expr(f"transform({tokens(text)}, word -> pmod(hash(word), {WORD_BUCKETS}))")
+def _on_grid(value: str) -> str:
+    """Round to a binary grid, on which sums are exact and so do not depend on their order."""
+    return f"(rint(({value}) * 1048576) / 1048576)"
 
 
 def _unit_length(vectors: np.ndarray) -> np.ndarray:

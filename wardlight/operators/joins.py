@@ -28,11 +28,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     """Add the columns of ``table`` to ``rows``, where one key may hold a large share of the rows.
 
     Null keys match each other. A table that measures small is broadcast, so the rows stay where they
-    are. A larger one is shuffled, with the hot keys salted. Both sides may be read twice.
+    are. A larger one is shuffled, with the hot keys salted unless the rows are a stream, whose batches
+    are bounded anyway. Both sides may be read twice.
     """
     if fits_broadcast(table):
         return _joined(rows, F.broadcast(table), keys, how)
-    return salted_lookup(rows, table, keys, how)
+    return _joined(rows, table, keys, how) if rows.isStreaming else salted_lookup(rows, table, keys, how)
 
 
 def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from itertools import groupby, starmap
@@ -14,18 +15,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from wardlight.errors import MissingInput, NoUsableRows
-from wardlight.functions.sql import literal, literals
+from wardlight.functions.sql import computed_once, literal, literals
+from wardlight.functions.vectors import with_vector_of_entries
 from wardlight.operators.categories import fit_one_hot
 from wardlight.operators.cleaning import with_training_flags
 from wardlight.operators.embedding import HashingEncoder, TextEncoder
 from wardlight.operators.scaling import fit_visit_scaling, standardized
+from wardlight.operators.text_slots import SLOT_COLUMNS, TextSlots
 from wardlight.schema import CLEAN_TEXTS, FLAGS, NEVER_FEATURES
 from wardlight.session import in_parallel
 from wardlight.sources import storage
 from wardlight.sources.tables import collect_bounded, local_table
 
 MAX_SLOTS = 100_000
-SLOT_SCHEMA = """prep_id bigint, slot int, block string, source_column string, category string,
+SLOT_SCHEMA = """prep_id bigint, slot bigint, block string, source_column string, category string,
                  fill_value double, center double, spread double"""
 
 
@@ -68,14 +71,15 @@ def column_profile(visits: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Preprocessing:
-    """Structured ``slots``, followed by the ``encoder``'s vector of each cleaned text.
+    """Structured ``slots``, then any one-hot slots for ``whole_texts``, then the ``encoder``'s vector of each text.
 
-    Applying it is a plain projection, so one row, a table and a stream all get the same vectors.
+    A row's vector depends on that row alone, so one row, a table and a stream all get the same ones.
     """
 
     slots: tuple[Slot, ...]
     label_fills: Mapping[str, str | None] = field(default_factory=dict)
     encoder: TextEncoder | None = None
+    whole_texts: TextSlots | None = None
 
     @classmethod
     def fit(
@@ -83,12 +87,11 @@ class Preprocessing:
     ) -> Preprocessing:
         """Learn from the ``feature_blocks`` of cleaned visits, which are scanned three times.
 
-        With ``one_hot_texts`` every distinct text also gets a slot, which suits only a small vocabulary.
+        With ``one_hot_texts`` every distinct text also gets a slot, however many there are.
         """
         routed = feature_blocks(visits)
-        labelled = ("categorical", "embedding") if one_hot_texts else ("categorical",)
         numbers = [column for column, block in routed.items() if block == "numeric" and column not in FLAGS]
-        labels = [column for column, block in routed.items() if block in labelled]
+        labels = [column for column, block in routed.items() if block == "categorical"]
         scalings, blocks = in_parallel(
             visits.sparkSession, [lambda: fit_visit_scaling(visits, numbers), lambda: fit_one_hot(visits, labels)]
         )
@@ -97,7 +100,7 @@ class Preprocessing:
         numeric = [Slot("numeric", name, None, s.fill_value, s.center, s.spread) for name, s in scalings.items()]
         one_hot = [Slot("categorical", block.column, label) for block in blocks for label in block.categories]
         label_fills = {block.column: block.fill for block in blocks}
-        return cls((*numeric, *one_hot), label_fills, encoder)
+        return cls((*numeric, *one_hot), label_fills, encoder, TextSlots.fit(visits) if one_hot_texts else None)
 
     @classmethod
     def from_slot_table(cls, saved_slots: DataFrame) -> Preprocessing:
@@ -110,14 +113,17 @@ class Preprocessing:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Preprocessing:
         settings = storage.read_json(spark, f"{folder}/settings.json")
-        slots = _read_slots(spark.read.schema(SLOT_SCHEMA).parquet(f"{folder}/slots"))
+        table, structured = spark.read.parquet(f"{folder}/slots"), settings["structured_width"]
         encoder = TextEncoder.from_settings(settings["encoder"]) if settings["encoder"] else None
-        return cls(slots[: settings["structured_width"]], settings["label_fills"], encoder)
+        text_width = settings.get("whole_text_width")
+        whole_texts = TextSlots.from_slot_table(table, structured, text_width) if text_width else None
+        return cls(_read_slots(table.where(F.col("slot") < structured)), settings["label_fills"], encoder, whole_texts)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         self.slot_table(spark).write.parquet(f"{folder}/slots")
         settings = {
             "structured_width": len(self.slots),
+            "whole_text_width": self._whole_text_width,
             "label_fills": dict(self.label_fills),
             "encoder": self.encoder.settings() if self.encoder else None,
         }
@@ -130,12 +136,20 @@ class Preprocessing:
 
     @property
     def width(self) -> int:
-        return len(self.slots) + len(self.text_slots)
+        return len(self.slots) + self._whole_text_width + len(self.text_slots)
+
+    @property
+    def _whole_text_width(self) -> int:
+        return self.whole_texts.width if self.whole_texts else 0
 
     def slot_table(self, spark: SparkSession, prep_id: int = 1) -> DataFrame:
         """One row per slot of the feature vector, with its source column and fitted values."""
-        slots = (*self.slots, *self.text_slots)
-        return local_table(spark, [(prep_id, number, *slot) for number, slot in enumerate(slots)], SLOT_SCHEMA)
+        slots = (*enumerate(self.slots), *enumerate(self.text_slots, len(self.slots) + self._whole_text_width))
+        table = local_table(spark, [(prep_id, number, *slot) for number, slot in slots], SLOT_SCHEMA)
+        if not self.whole_texts:
+            return table
+        per_text = self.whole_texts.slot_table(len(self.slots)).withColumn("prep_id", F.lit(prep_id))
+        return table.unionByName(per_text, allowMissingColumns=True)
 
     def without(self, columns: Collection[str]) -> Preprocessing:
         """The same fit without the structured slots that these columns feed."""
@@ -143,8 +157,8 @@ class Preprocessing:
 
     def flag(self, visits: DataFrame) -> DataFrame:
         """Add the training flags to cleaned visits, with the fitted medians in the gaps."""
-        medians = {slot.source_column: slot.fill_value for slot in self.slots if slot.block == "numeric"}
-        return with_training_flags(visits, medians)
+        fills = {slot.source_column: slot.fill_value for slot in reversed(self.slots) if slot.block == "numeric"}
+        return with_training_flags(visits, {name: fill for name, fill in fills.items() if not math.isnan(fill or 0)})
 
     def structured(self, rows: DataFrame) -> Column:
         """The structured slots of flagged rows as an array; a slot that cannot be computed is 0."""
@@ -170,6 +184,30 @@ class Preprocessing:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the array ``structured`` and the whole ML vector ``features`` to flagged rows."""
+        if not self.whole_texts:
+            return self._assembled(rows)
+        return with_vector_of_entries(self.entries(rows), self.width).drop(*SLOT_COLUMNS.values())
+
+    def entries(self, rows: DataFrame) -> DataFrame:
+        """Like ``transform``, but as the ascending ``slots`` of the non-zero numbers and their ``slot_values``.
+
+        Unlike an ML vector, this form has no greatest width. With ``whole_texts`` it adds their slot columns too.
+        """
+        first, ones = len(self.slots), SLOT_COLUMNS.values() if self.whole_texts else ()
+        rows = self._assembled(self.whole_texts.locate(rows, first) if self.whole_texts else rows)
+        place = "coalesce(features.indices[at], at)"
+        slot = f"{place} + IF({place} < {first}, 0L, {self._whole_text_width}L)"
+        parts = [f"transform(features.values, (value, at) -> struct({slot} AS slot, value AS value))"]
+        parts += [f"array(struct({column} AS slot, 1D AS value))" for column in ones]
+        entries = f"sort_array(filter(concat({', '.join(parts)}), entry -> entry.slot >= 0 AND entry.value != 0))"
+        return (
+            rows.withColumn("features", F.unwrap_udt("features"))
+            .selectExpr("* EXCEPT (features)", computed_once(_entries=entries))
+            .selectExpr("* EXCEPT (_entries)", "_entries.slot AS slots", "_entries.value AS slot_values")
+        )
+
+    def _assembled(self, rows: DataFrame) -> DataFrame:
+        """Add ``structured``, and ``features`` without the slots for whole texts."""
         rows = rows.withColumn("structured", self.structured(rows))
         rows = rows.withColumn("_structured", array_to_vector("structured"))
         widths = {"_structured": len(self.slots)}
@@ -180,7 +218,7 @@ class Preprocessing:
         for part, width in widths.items():
             rows = rows.withMetadata(part, {"ml_attr": {"num_attrs": width}})
         assembled = VectorAssembler(inputCols=list(widths), outputCol="features").transform(rows)
-        return assembled.drop(*widths).withMetadata("features", {"ml_attr": {"num_attrs": self.width}})
+        return assembled.drop(*widths).withMetadata("features", {"ml_attr": {"num_attrs": sum(widths.values())}})
 
 
 def _read_slots(version: DataFrame) -> tuple[Slot, ...]:

@@ -10,11 +10,11 @@ from wardlight.functions.vectors import as_array
 from wardlight.jobs import diagnose, prepare
 from wardlight.models.kernel import KernelMap
 from wardlight.operators import categories, cleaning, duplicate_slots, requests, scaling, synonyms
-from wardlight.operators.embedding import ContextEncoder, HashingEncoder, SentenceEncoder, TextEncoder, embed_texts
+from wardlight.operators.embedding import HashingEncoder, TextEncoder, embed_texts
 from wardlight.operators.preprocessing import column_profile
 from wardlight.plans.inputs import cleaned_records, visit_records
 from wardlight.schema import CLEAN_TEXTS, CODED_CELLS, MEASUREMENTS
-from wardlight.session import materialize, work_folder
+from wardlight.session import materialize, stored, work_folder
 from wardlight.sources.code_book import read_code_book
 from wardlight.sources.tables import read_table, table_path, write_table
 
@@ -75,7 +75,8 @@ def augment_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def augment_by_word_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like ``augment_complaints``, but a word tagged as a noun is only ever replaced by a noun, and so on."""
-    replacements = synonyms.synonym_table_by_word_class(read_table(spark, data_dir, "thesaurus"))
+    thesaurus, word_tags = (read_table(spark, data_dir, name) for name in ("thesaurus", "word_tags"))
+    replacements = synonyms.synonym_table_by_word_class(thesaurus, word_tags)
     return synonyms.augment(_complaints(spark, data_dir), replacements)
 
 
@@ -89,14 +90,14 @@ def embed_visit_text(spark: SparkSession, data_dir: str, encoder: TextEncoder =
 def embed_text_pretrained(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's texts as vectors in which paraphrases lie close together, and the ``encoder`` used.
 
-    That is the sentence model in the folder named by ``spark.wardlight.sentenceModel``. Without the
-    setting, word vectors are first trained on the visit texts themselves.
+    That is the sentence model in the folder named by ``spark.wardlight.sentenceModel``, or the word vectors that
+    the command ``pretrain-words`` saved there. Without the setting, that job is run on these visits first.
     """
-    texts, folder = _texts(spark, data_dir), spark.conf.get(SENTENCE_MODEL_SETTING, None)
-    if folder:
-        encoder = SentenceEncoder(folder)
-    else:
-        encoder = ContextEncoder.pretrain(texts, f"{work_folder(spark, 'encoder')}/words.npz")
+    texts, folder = stored(_texts(spark, data_dir)), spark.conf.get(SENTENCE_MODEL_SETTING, None)
+    if folder is None:
+        folder = work_folder(spark, "word-vectors")
+        prepare.pretrain_words(texts, read_table(spark, data_dir, "thesaurus"), folder)
+    encoder = prepare.pretrained_encoder(spark, folder)
     return embed_texts(texts, encoder).withColumn("encoder", F.lit(encoder.kind))
 
 
@@ -109,6 +110,12 @@ def assemble_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrays.selectExpr("row_id AS record_id", "level", structured, "features")
 
 
+def assemble_matrix_with_text_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each labelled record's sparse vector, in which every distinct complaint and diagnosis has a slot of its own."""
+    visits, code_book = visit_records(spark, data_dir), read_code_book(spark, data_dir)
+    return prepare.assemble_wide_matrix(visits, code_book, work_folder(spark, "wide-matrix"))
+
+
 def drop_duplicate_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prepared matrix without the slots that only repeat an earlier one, and which those were."""
     matrix = read_table(spark, data_dir, "feature_rows")

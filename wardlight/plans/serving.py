@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.functions.flags import FORM_RULES
 from wardlight.functions.vectors import width_of
-from wardlight.jobs import serve
+from wardlight.jobs import families, serve
 from wardlight.operators import categories, requests, saved_models
 from wardlight.operators.imputation import fill_with_typical
 from wardlight.operators.preprocessing import Preprocessing
-from wardlight.plans.inputs import cleaned_records, reloaded_bundle, saved_scorer, visit_records
+from wardlight.plans.inputs import cleaned_records, new_store, reloaded_bundle, saved_scorer, visit_records
 from wardlight.schema import FORM_LABELS, FORM_NUMBERS
 from wardlight.session import materialize, work_folder
 from wardlight.sources import storage
@@ -80,6 +80,23 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return serve.score_forms(forms, saved_scorer(spark, data_dir), work_folder(spark, "scores"))
 
 
+def score_requests_with_chosen_family(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each form's clinical reading by the freshly trained and reloaded family it chose, or why it was refused."""
+    store, preprocessing = new_store(spark), Preprocessing.from_slot_table(read_table(spark, data_dir, "saved_slots"))
+    matrix = read_table(spark, data_dir, "feature_rows", spread=True)
+    families.train_families(matrix, preprocessing, store, work_folder(spark, "families"))
+    forms = read_table(spark, data_dir, "triage_requests", spread=True)
+    scorer = families.FamilyScorer.load(store, read_code_book(spark, data_dir))
+    return serve.publish_scores(scorer.score(forms), work_folder(spark, "scores"))
+
+
+def score_visits_with_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole visit history, unreviewed records included, scored by the best saved model."""
+    saved = (read_table(spark, data_dir, name) for name in ("saved_slots", "saved_models", "feature_rows"))
+    visits, code_book = visit_records(spark, data_dir), read_code_book(spark, data_dir)
+    return serve.score_history(visits, code_book, *saved, work_folder(spark, "history"))
+
+
 def train_and_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid forms scored by a bundle that was trained on the visit records, saved and reloaded."""
     forms = read_table(spark, data_dir, "triage_requests", spread=True)
