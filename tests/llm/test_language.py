@@ -50,7 +50,7 @@ def test_a_page_does_not_vote_for_itself(spark, model):
 
 
 def test_texts_without_a_known_language_are_rejected(spark, model):
-    texts = [None, "", "12 + 34 !?", "это совсем другой язык", "qxzj vkqp jjxq wqzv", (SAMPLES["fr"] + " ") * 20_000]
+    texts = [None, "", "12 + 34 !?", "это совсем другой язык", "qxzj vkqp jjxq wqzv", f"{SAMPLES['fr']} " * 20_000]
     found = identify(spark, model, [(text, "en", None) for text in texts])
     assert [(row.language, row.kept) for row in found] == [("und", False)] * 5 + [("fr", True)]
     assert [row.confidence for row in found[:3]] == [0, 0, 0]

@@ -63,7 +63,7 @@ def remove_repeats(
     work = work.drop(*slots_named(docs, text_column))
 
     stretches = work.select(*IDENTITY, "text").mapInArrow(partial(_stretch_rows, window), _SCHEMA)
-    findings = F.collect_list(F.struct("start", "windows", "verdict")).alias("findings")
+    findings = F.collect_set(F.struct("start", "windows", "verdict")).alias("findings")
     # Both joins take all columns of the documents, so that Spark shuffles the texts once and reuses them.
     suspects = work.join(_judged(stretches).groupBy(*IDENTITY).agg(findings), IDENTITY)
     windows = suspects.mapInArrow(partial(_window_rows, window), _SCHEMA)

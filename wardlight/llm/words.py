@@ -40,8 +40,11 @@ def merged_spans(start: Column, end: Column) -> Column:
         closing = F.filter(ends, lambda last, at: F.coalesce(F.get(starts, at + 1) > last, F.lit(True)))
         return F.arrays_zip(opening, closing).cast(SPANS_TYPE)
 
-    all_starts, all_ends = (F.sort_array(F.collect_list(side)) for side in (start, end))
-    return let(all_starts, lambda starts: let(all_ends, lambda ends: merge(starts, ends)))
+    def united(spans: Column) -> Column:
+        all_starts, all_ends = F.sort_array(spans["start"]), F.sort_array(spans["end"])
+        return let(all_starts, lambda starts: let(all_ends, lambda ends: merge(starts, ends)))
+
+    return let(F.collect_set(F.struct(start.alias("start"), end.alias("end"))), united)
 
 
 def or_no_spans(spans: Column | str) -> Column:
