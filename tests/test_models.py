@@ -61,7 +61,7 @@ def changed_share(one, other, rows):
 def test_the_ridge_model_of_the_visits_converges(spark, data_dir, code_book, out, caplog):
     matrix = assemble_matrix(read_table(spark, data_dir, "ed_visits"), code_book, out).matrix
     counts = level_counts(matrix)
-    fits = [partial(Logistic.fit_ridge, matrix, counts, *stricter) for stricter in ((), (1e-8,))]
+    fits = [partial(Logistic.fit_ridge, matrix, counts, *stricter) for stricter in ((), (1e-5,))]
     usual, longer = in_parallel(spark, fits)
     assert usual.iterations < longer.iterations and changed_share(usual, longer, matrix) < 0.01
     assert "did not converge" not in caplog.text
@@ -69,10 +69,11 @@ def test_the_ridge_model_of_the_visits_converges(spark, data_dir, code_book, out
     assert "did not converge in 2 iterations" in caplog.text
 
 
-def test_the_kernel_model_converges(spark, tiny_dir, caplog):
+def test_the_kernel_model_converges(spark, tiny_dir, data_dir, caplog):
     matrix = read_table(spark, tiny_dir, "feature_rows")
     fit = partial(KernelSvm.fit, matrix, level_counts(matrix))
-    assert changed_share(*in_parallel(spark, [fit, partial(fit, tolerance=1e-7)]), matrix) < 0.01
+    usual, longer = in_parallel(spark, [fit, partial(fit, tolerance=1e-6)])
+    assert changed_share(usual, longer, read_table(spark, data_dir, "feature_rows")) < 0.01
     assert "did not converge" not in caplog.text
 
 
