@@ -18,9 +18,11 @@ MOST_HOT_KEYS = 10_000
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table against the broadcast bounds, stopping at the first row too many."""
-    measured = table.limit(BROADCAST_ROWS + 1).selectExpr("count(*)", "sum(octet_length(to_json(struct(*))))")
-    rows, size = measured.first()
+    """Measure a table against the broadcast bounds. One that Spark expects to be large is first only counted."""
+    expected_bytes = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if expected_bytes > BROADCAST_BYTES and table.count() > BROADCAST_ROWS:
+        return False
+    rows, size = table.selectExpr("count(*)", "sum(octet_length(to_json(struct(*))))").first()
     return rows <= BROADCAST_ROWS and (size or 0) <= BROADCAST_BYTES
 
 
