@@ -209,7 +209,8 @@ class ContextEncoder(TextEncoder):
         known = lookup(words, rows.sparkSession.read.parquet(self.path), ["word"], "inner")
         sums = known.groupBy("_digest").agg(vector_to_array(Summarizer.sum(array_to_vector("vector"))).alias("sum"))
         # A trace of the words themselves keeps rare and unseen ones from vanishing.
-        blend = F.zip_with(vector_to_array("own"), "sum", lambda own, rest: OWN_WORD_WEIGHT * own + F.zeroifnull(rest))
+        parts = vector_to_array("own"), F.coalesce("sum", F.array())
+        blend = F.zip_with(*parts, lambda own, learned: OWN_WORD_WEIGHT * own + F.zeroifnull(learned))
         both = HashingEncoder(self.width).encode(texts, "text", "own").join(sums, "_digest", "left")
         blended = both.select("_digest", array_to_vector(blend).alias("blend"))
         vectors = Normalizer(inputCol="blend", outputCol=output).transform(blended)
