@@ -9,8 +9,8 @@ A Spark job costs far more than a tree, so three choices keep the passes few and
 
 * A tree gains one depth per pass while its predecessors are still growing, and takes its leaf values from the
   gradients of its last pass.
-* With a small learning rate the gradients hardly change from one boosting round to the next, so several run side
-  by side in *lanes*. Each has its own samples and trees, and is scored on its own.
+* Boosting rounds run side by side in *lanes*, on the same gradients, as long as their learning rates add up to one
+  Newton step at most. Each has its own samples and trees, and is scored on its own.
 * A lane offers one threshold per slot in each pass, drawn from the slot's quantiles (Geurts et al., 2006).
 """
 
