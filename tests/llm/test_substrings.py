@@ -7,9 +7,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import assert_ignores_extra_columns, by_id, docs_of, prose, split
+from tests.support import physical_plan
 from wardlight.errors import BadSettings
 from wardlight.llm import recompression
 from wardlight.llm.substrings import WORDS_PER_PIECE, remove_repeats
+from wardlight.sources.tables import read_table
 
 
 def kept_words(texts, window):
@@ -91,6 +93,14 @@ def test_repeated_rows_are_one_document_and_null_ids_come_last(spark):
     assert found.collect() == [(None, 3), (5, 0), (5, 0), (7, 3), (7, 3), (8, 0), (8, 3)]
 
 
+def test_texts_are_shuffled_once_whichever_columns_the_caller_keeps(spark, tiny_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    cut = remove_repeats(read_table(session, tiny_dir, "documents"))
+    result = cut.where("n_removed = 0 OR n_removed < n_words").select("source", "text")
+    assert result.collect() and "ReusedExchange" in physical_plan(result)
+
+
 def test_empty_tables_extra_columns_and_bad_windows(spark):
     assert remove_repeats(docs_of(spark, [])).collect() == []
     assert_ignores_extra_columns(docs_of(spark, [(1, prose(30, 1)), (2, prose(40, 1))]), remove_repeats)

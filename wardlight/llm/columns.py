@@ -45,11 +45,6 @@ def working_copy(rows: DataFrame, **inputs: Column) -> DataFrame:
     return rows.select("*", *inputs.values()).toDF(*_slots(rows), *inputs)
 
 
-def slots_named(rows: DataFrame, name: str) -> list[str]:
-    """What a working copy of ``rows`` calls the column ``name``."""
-    return [slot for slot, column in _slots(rows).items() if column.lower() == name.lower()]
-
-
 def with_results(rows: DataFrame, work: DataFrame, results: Mapping[str, Column | str]) -> DataFrame:
     """Turn a working copy back into ``rows`` plus ``results``, which replace columns of the same name."""
     named = {name.lower(): as_column(value).alias(name) for name, value in results.items()}

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from wardlight.errors import BadSettings
 from wardlight.llm import recompression
 from wardlight.llm.batches import positions_within, slabs
-from wardlight.llm.columns import IDENTITY, identity, slots_named, with_results, working_copy
+from wardlight.llm.columns import IDENTITY, identity, with_results, working_copy
 from wardlight.llm.words import merged_spans, or_no_spans, without_spans, word_count, words_in
 from wardlight.session import ship_package
 
@@ -60,12 +60,12 @@ def remove_repeats(
         raise BadSettings(f"a window has 1 to {MOST_WINDOW_WORDS} words")
     ship_package(docs.sparkSession)
     work = working_copy(docs, **identity(id_column, text_column), text=F.col(text_column).cast("string"))
-    work = work.drop(*slots_named(docs, text_column))
+    # The texts are joined twice. Apart from the caller's other columns, they are shuffled once and reused.
+    texts = work.select(*IDENTITY, "text").dropDuplicates(IDENTITY)
 
     stretches = work.select(*IDENTITY, "text").mapInArrow(partial(_stretch_rows, window), _SCHEMA)
     findings = F.collect_set(F.struct("start", "windows", "verdict")).alias("findings")
-    # Both joins take all columns of the documents, so that Spark shuffles the texts once and reuses them.
-    suspects = work.join(_judged(stretches).groupBy(*IDENTITY).agg(findings), IDENTITY)
+    suspects = texts.join(_judged(stretches).groupBy(*IDENTITY).agg(findings), IDENTITY)
     windows = suspects.mapInArrow(partial(_window_rows, window), _SCHEMA)
     covered = merged_spans(F.col("start"), F.col("start") + F.col("windows") + (window - 1)).alias("spans")
     repeats = _judged(windows).where(F.col("verdict") == _REPEATED).groupBy(*IDENTITY).agg(covered)
@@ -77,7 +77,7 @@ def remove_repeats(
         "n_removed": words_in(spans),
         "removed_spans": spans,
     }
-    return with_results(docs, work.join(repeats, IDENTITY, "left"), results)
+    return with_results(docs, texts.join(repeats, IDENTITY, "left").join(work.drop("text"), IDENTITY), results)
 
 
 def _judged(rows: DataFrame) -> DataFrame:
