@@ -133,7 +133,8 @@ def drop_near_duplicates(
     """The representatives of ``near_duplicate_groups``, one row each, with their columns unchanged."""
     work = working_copy(docs, **identity(id_column, text_column), id=F.col(id_column), text=F.col(text_column))
     chosen = _members(work, shingle_words, max_distance).where("is_representative")
-    return with_results(docs, work.join(chosen.hint("merge"), IDENTITY, "left_semi").dropDuplicates(IDENTITY), {})
+    kept = work.drop("text").join(chosen.select(*IDENTITY).distinct().hint("merge"), IDENTITY)
+    return with_results(docs, kept.dropDuplicates(IDENTITY), {})
 
 
 def _members(work: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
