@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlight.operators.joins import salted_lookup
 from wardlight.session import stored
 
 
@@ -20,20 +21,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges
 
 
-def _with_least_neighbor(edges: DataFrame, of: str) -> DataFrame:
-    least = edges.groupBy(F.col("node").alias(of)).agg(F.min("root").alias("least"))
-    return edges.join(least.hint("merge"), of, "left")
+def _least_neighbors(edges: DataFrame, name: str) -> DataFrame:
+    return edges.groupBy(F.col("node").alias(name)).agg(F.min("root").alias("least")).hint("merge")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Each node hands its greater neighbours to its least one. Adaptive execution splits a hub's rows."""
-    return _with_least_neighbor(edges, "root").selectExpr("node", "coalesce(least, root) AS root")
+    """Each node hands its greater neighbours to its least one. Roots become hubs, so their rows are split."""
+    joined = salted_lookup(edges, _least_neighbors(edges, "root"), ["root"])
+    return joined.selectExpr("node", "coalesce(least, root) AS root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Each node keeps only its least neighbour, and hands its other lesser ones to it."""
-    moved = _with_least_neighbor(edges, "node").selectExpr("if(root = least, node, root) AS node", "least AS root")
-    return moved.distinct()
+    joined = edges.join(_least_neighbors(edges, "node"), "node")
+    return joined.selectExpr("if(root = least, node, root) AS node", "least AS root").distinct()
 
 
 def _only_stars(edges: DataFrame) -> bool:
