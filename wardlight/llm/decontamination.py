@@ -1,7 +1,8 @@
 """Finding and removing benchmark passages in training documents, with built-in functions only.
 
 The hashes of the benchmark's normalised n-grams are broadcast as a set. Every window of every document is tested
-against it where the document is read, so only hits are shuffled, and each hit is verified word for word.
+against it where the document is read, so only hits are shuffled, and each hit is verified word for word. The
+broadcast has a fixed bound whatever the benchmark's size, which changes the plan but never the result.
 """
 
 from __future__ import annotations
@@ -22,10 +23,13 @@ from wardlight.llm.words import (
     words,
     words_in,
 )
+from wardlight.operators.joins import fits_broadcast, salted_lookup
 from wardlight.session import stored
 
-# A larger set of 8-byte hashes is joined by a shuffle instead.
+# A larger set of 8-byte hashes is folded into a fixed number of 64-bit blocks.
 MOST_BROADCAST_HASHES = 8_000_000
+FOLDED_BLOCKS = 1 << 23
+_BITS_PER_HASH = 4
 _OPENING_WORDS = 3
 _OPENING_BUCKETS = 1 << 20
 
@@ -90,7 +94,6 @@ class Decontaminator:
         """One row for each occurrence of an n-gram and each item that has it."""
         ngrams = stored(self._ngrams())
         count, shortest = ngrams.selectExpr("count(*)", f"least(min(size(gram)), {_OPENING_WORDS})").first()
-        hashes = ngrams.select("hash").distinct()
 
         def opening(of: str, start: Column) -> Column:
             first_words = (F.get(of, start + offset) for offset in range(shortest))
@@ -107,8 +110,24 @@ class Decontaminator:
             .selectExpr(*IDENTITY, "start", "slice(words, start + 1, length) AS gram")
             .withColumn("hash", F.xxhash64("gram"))
         )
-        suspects = windows.join(F.broadcast(hashes) if count <= MOST_BROADCAST_HASHES else hashes, "hash", "left_semi")
-        return suspects.join(ngrams, ["hash", "gram"])
+        suspects = _in_hash_set(windows, ngrams) if count <= MOST_BROADCAST_HASHES else _in_folded_set(windows, ngrams)
+        if fits_broadcast(ngrams):
+            return suspects.join(F.broadcast(ngrams), ["hash", "gram"])
+        # One leaked passage can be in a large share of the documents.
+        return salted_lookup(stored(suspects), ngrams, ["hash", "gram"], "inner")
+
+
+def _in_hash_set(windows: DataFrame, ngrams: DataFrame) -> DataFrame:
+    return windows.join(F.broadcast(ngrams.select("hash").distinct()), "hash", "left_semi")
+
+
+def _in_folded_set(windows: DataFrame, ngrams: DataFrame) -> DataFrame:
+    """A blocked Bloom filter of fixed size. It passes every hit, and a few other windows that fail verification."""
+    block = F.pmod("hash", F.lit(FOLDED_BLOCKS)).alias("block")
+    bits = F.expr(" | ".join(f"shiftleft(1L, INT(shiftright(hash, {58 - 6 * k}) & 63))" for k in range(_BITS_PER_HASH)))
+    masks = ngrams.groupBy(block).agg(F.bit_or(bits).alias("mask"))
+    tested = windows.select("*", block).join(F.broadcast(masks), "block")
+    return tested.where(F.col("mask").bitwiseAND(bits) == bits).drop("block", "mask")
 
 
 def _normalized(text: str) -> Column:
