@@ -4,6 +4,7 @@ from functools import partial
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 
 from tests.support import (
     assert_beats_majority,
@@ -14,7 +15,7 @@ from tests.support import (
     vectors_by,
 )
 from wardlight.errors import MissingInput, WidthMismatch
-from wardlight.functions.vectors import softmax
+from wardlight.functions.vectors import as_vector, softmax
 from wardlight.jobs.prepare import assemble_matrix
 from wardlight.models.forest import Forest
 from wardlight.models.kernel import KernelMap, KernelSvm
@@ -85,6 +86,24 @@ def test_the_forest_does_not_depend_on_the_cores_or_the_input_s_partitions(spark
     np.testing.assert_allclose(*(vectors_by(forest.predict(rows), "row_id", "probs") for forest in forests))
 
 
+def test_a_large_forest_is_fitted_in_groves_and_votes_like_all_their_trees(spark, monkeypatch, out):
+    rows, fit, fitted = matrix_of(spark, *blobs(300)), RandomForestClassifier.fit, []
+
+    def watched(learner, frame):
+        fitted.append(model := fit(learner, frame))
+        return model
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", watched)
+    monkeypatch.setattr("wardlight.models.forest.MOST_NODES_PER_GROVE", 64)
+    store = ModelStore(spark, out)
+    store.save("forest", Bundle(Forest.fit(rows, level_counts(rows), trees=5, max_depth=4)))
+    assert sorted(model.getNumTrees for model in fitted) == [1, 2, 2]
+    vectors = rows.select("row_id", as_vector(rows))
+    votes = [vectors_by(model.transform(vectors), "row_id", "rawPrediction") for model in fitted]
+    assert len(np.unique(votes, axis=0)) == 3
+    np.testing.assert_allclose(vectors_by(store.load("forest").model.predict(rows), "row_id", "probs"), sum(votes) / 5)
+
+
 def test_the_store_keeps_earlier_versions_and_refuses_mismatched_bundles(spark, out):
     rows, store = matrix_of(spark, *blobs(40)), ModelStore(spark, out)
     model = SMALL_FITS["logistic"](rows)
