@@ -8,12 +8,12 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers, processors
 
-from tests.support import assert_same_rows, vectors_by
+from tests.support import assert_same_rows, physical_plan, vectors_by
 from wardlight.functions.text import cleaned
 from wardlight.jobs import prepare
 from wardlight.operators import synonyms
 from wardlight.operators.cleaning import cleaned_texts
-from wardlight.operators.embedding import ContextEncoder, HashingEncoder, SentenceEncoder, TextEncoder
+from wardlight.operators.embedding import ContextEncoder, HashingEncoder, SentenceEncoder, TextEncoder, embed_texts
 from wardlight.plans import features
 from wardlight.sources.tables import local_table, read_table
 
@@ -115,6 +115,26 @@ def test_learned_word_vectors_bring_paraphrases_together(spark, out):
     assert not encode(spark, encoder, ["", " "]).any()
 
 
+@pytest.mark.parametrize("common_words", [3, 100])
+def test_word_vectors_are_summed_exactly_and_no_finished_vector_is_shuffled(spark, out, monkeypatch, common_words):
+    pairs = [("belly ache ache", "gastritis"), ("belly pain", "acute gastritis"), ("twisted ankle", "sprain")]
+    schema = "complaint_clean string, diagnosis_clean string"
+    encoder = ContextEncoder.pretrain(local_table(spark, pairs, schema), f"{out}/words", width=16)
+    monkeypatch.setattr("wardlight.operators.embedding.COMMON_WORD_BYTES", common_words * 16 * 4)
+    monkeypatch.setattr("wardlight.operators.joins.BROADCAST_ROWS", 0)
+    embedded = embed_texts(local_table(spark, [*pairs, ("", "hiccup sprain")] * 70, schema), encoder)
+    plan = physical_plan(embedded)
+    assert "Exchange" not in plan[: plan.rindex("ArrowEvalPython")] and ("Join" in plan) == (common_words == 3)
+
+    learned, found = dict(spark.read.parquet(encoder.path).select("word", "vector").collect()), embedded.toPandas()
+    for side in ("complaint", "diagnosis"):
+        texts = found[f"{side}_clean"].tolist()
+        sums = [sum((learned.get(word, 0) for word in text.split()), np.zeros(16)) for text in texts]
+        blend = 0.02 * encode(spark, HashingEncoder(16), texts) + sums
+        expected = blend / np.linalg.norm(blend, axis=1, keepdims=True).clip(min=1e-30)
+        np.testing.assert_allclose(np.stack(found[f"{side}_vector"]), expected, atol=1e-7)
+
+
 def test_saved_word_vectors_put_paraphrases_of_given_complaints_closest(spark, data_dir, out):
     texts = read_table(spark, data_dir, "ed_visits").where("record_id % 2 = 0").selectExpr(*cleaned_texts())
     prepare.pretrain_words(texts, read_table(spark, data_dir, "thesaurus"), out)
