@@ -5,8 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, blobs, matrix_of, pairwise_distances, physical_plan
-from wardlight.functions.vectors import as_vector
-from wardlight.operators import splitting
+from wardlight.functions.vectors import as_vector, from_matrix
+from wardlight.operators import neighbors, splitting
 from wardlight.operators.cells import CellTree, SearchSizes
 from wardlight.operators.neighbors import nearest_neighbors
 from wardlight.operators.oversampling import SINGLE_SITE_TARGETS, Targets, oversample
@@ -139,3 +139,16 @@ def test_a_matrix_without_rare_levels_stays_as_it_is(spark):
     matrix = matrix_of(spark, np.eye(4), [3, 3, 4, 1])
     assert oversample(matrix).rows.where("NOT is_synthetic").count() == oversample(matrix).rows.count() == 4
     assert nearest_neighbors(matrix, {}).count() == 0
+
+
+def test_wide_sparse_rows_are_compared_by_narrow_sketches_and_keep_their_exact_neighbors(spark):
+    (points, levels), random = blobs(300, width=400, shares=(0.3, 0.7, 0, 0, 0)), np.random.default_rng(3)
+    points[:, 3:] *= random.random((300, 397)) < 0.02
+    points[::25] = points[1]
+    sketches, unit = neighbors._sketches(from_matrix(points))
+    assert sketches.shape[1] < 60
+    assert (pairwise_distances(sketches) * unit <= pairwise_distances(points) + 1e-5).all()
+    matrix = matrix_of(spark, points, levels)
+    sparse = matrix.select("row_id", "level", as_vector(matrix))
+    found = nearest_neighbors(sparse, level_counts(matrix), sizes=SMALL_CELLS)
+    assert sorted(found.collect()) == brute_force_neighbors(points, levels, range(300))
