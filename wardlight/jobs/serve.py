@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
 from wardlight.functions import levels
+from wardlight.functions.vectors import vectors_without
 from wardlight.jobs.evaluate import best_linear_model
 from wardlight.jobs.prepare import Recipe
 from wardlight.models.logistic import Logistic
@@ -92,11 +91,13 @@ def ablate_outcomes(visits: DataFrame, code_book: CodeBook, out: str) -> DataFra
     spark = visits.sparkSession
     split = stratified_split(stored(clean_visits(visits, code_book)), "record_id")
     preprocessing = Preprocessing.fit(split.train)
-    variants = {"predicted_full": preprocessing, "predicted_at_triage": preprocessing.without(OUTCOME_CELLS)}
-    bundles = in_parallel(spark, [partial(_fit_on, split.train, split.train_counts, v) for v in variants.values()])
-    rows = preprocessing.flag(split.rows)
-    for column, bundle in zip(variants, bundles, strict=True):
-        rows = bundle.predict(rows).withColumnRenamed("predicted_level", column).drop("probs")
+    outcomes = [number for number, slot in enumerate(preprocessing.slots) if slot.source_column in OUTCOME_CELLS]
+    variants = {"predicted_full": [], "predicted_at_triage": outcomes}
+    # Encoding costs far more than dropping slots, so both models read the same vectors.
+    matrix, rows = (preprocessing.transform(preprocessing.flag(side)) for side in (split.train, split.rows))
+    models = Logistic.fit_ridge_variants(matrix.select("level", "features"), split.train_counts, [*variants.values()])
+    for (column, omitted), model in zip(variants.items(), models, strict=True):
+        rows = model.predict(vectors_without(rows, omitted)).withColumnRenamed("predicted_level", column).drop("probs")
     with storage.publish(spark, out) as version:
         predictions = write_table(rows.select("record_id", "level", "is_test", *variants), f"{version}/predictions")
         held_out = predictions.where("is_test").selectExpr(
