@@ -25,8 +25,8 @@ from wardlight.sources.tables import write_csv, write_table
 
 def _fit_on(cleaned: DataFrame, counts: Counts, preprocessing: Preprocessing) -> Bundle:
     """A balanced ridge logistic model: quick on sparse text features, and its probabilities are smooth."""
-    matrix = preprocessing.transform(preprocessing.flag(cleaned)).select("level", "features")
-    return Bundle(Logistic.fit_ridge(matrix, counts), preprocessing)
+    matrix = preprocessing.transform(preprocessing.flag(cleaned))
+    return Bundle(Logistic.fit_ridge(matrix, counts, assembler=preprocessing.assembler), preprocessing)
 
 
 def fit_bundle(visits: DataFrame, code_book: CodeBook, recipe: Recipe = Recipe()) -> Bundle:
@@ -95,7 +95,8 @@ def ablate_outcomes(visits: DataFrame, code_book: CodeBook, out: str) -> DataFra
     variants = {"predicted_full": [], "predicted_at_triage": outcomes}
     # Encoding costs far more than dropping slots, so both models read the same vectors.
     matrix, rows = (preprocessing.transform(preprocessing.flag(side)) for side in (split.train, split.rows))
-    models = Logistic.fit_ridge_variants(matrix.select("level", "features"), split.train_counts, [*variants.values()])
+    omissions = [*variants.values()]
+    models = Logistic.fit_ridge_variants(matrix, split.train_counts, omissions, assembler=preprocessing.assembler)
     for (column, omitted), model in zip(variants.items(), models, strict=True):
         rows = model.predict(vectors_without(rows, omitted)).withColumnRenamed("predicted_level", column).drop("probs")
     with storage.publish(spark, out) as version:
